@@ -108,3 +108,16 @@ def replay_file_loads(fact_with_files: DataFrame) -> DataFrame:
         .select(*FACT_COLUMNS)
     )
     return kept.unionByName(nulls)
+
+
+def load_fact_once(spark, fact: DataFrame, table_path: str, load_id: str) -> DataFrame:
+    """Load ``fact`` into ``table_path`` as one atomically committed load.
+
+    Safe to re-run after a stop at any point: files a stopped attempt left behind are replaced,
+    and a load that already committed is not written again. Returns the committed table.
+    """
+    from tarmac.sources.sinks import CommittedLoads
+
+    loads = CommittedLoads(spark, table_path)
+    loads.write(fact.select(*FACT_COLUMNS), load_id)
+    return loads.read().select(*FACT_COLUMNS)

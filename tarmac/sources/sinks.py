@@ -98,11 +98,14 @@ class CommittedLoads:
     def is_committed(self, load_id: str) -> bool:
         return read_marker(self.spark, f"{self._dir(load_id)}/{_COMMIT}") is not None
 
-    def write(self, df: DataFrame, load_id: str) -> bool:
+    def write(self, df: DataFrame, load_id: str, partition_by: Sequence[str] = ()) -> bool:
         """Write and commit one load; returns False when it was already committed."""
         if self.is_committed(load_id):
             return False
-        df.write.mode("overwrite").parquet(self._dir(load_id))
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self._dir(load_id))
         write_marker(self.spark, f"{self._dir(load_id)}/{_COMMIT}", load_id)
         return True
 
