@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,6 +104,11 @@ def lcs_length(a: str, b: str) -> int:
     return len(b) - bin(s).count("1")
 
 
+# Ship this module's functions to Python workers by value, so executors need not have the
+# package installed for the one Arrow-batched helper below.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.IntegerType())
 def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     """Arrow-batched LCS length of two text columns."""
