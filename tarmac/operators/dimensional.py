@@ -11,6 +11,20 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a frame read from too few splits (a small unsplittable file) over all cores.
+
+    A large input already has at least as many splits as cores and is returned unchanged, so
+    this adds no shuffle at scale; a small one is hash-partitioned on all its columns before
+    heavy per-row work. Hashing (unlike round-robin) puts every row in the same partition when
+    a task is retried, without sorting the input first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df
+
+
 def require_keys(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows with NULL in any of ``cols``."""
     cond = None

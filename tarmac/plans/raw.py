@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.operators.dimensional import balanced
 from tarmac.sources.readers import load_seed, normalize_raw, read_table_columns
 
 # The 24 on-time columns kept from each flight record, with their loaded types, in load order.
@@ -51,8 +52,11 @@ def read_flight_records(spark: SparkSession, source_dir: str, with_delivery: boo
 
 
 def load_raw_flights(spark: SparkSession, source_dir: str, with_delivery: bool = False) -> DataFrame:
-    """Raw flights: every record, the 24 on-time columns typed (delivery columns on request)."""
-    records = read_flight_records(spark, source_dir, with_delivery)
+    """Raw flights: every record, the 24 on-time columns typed (delivery columns on request).
+
+    Records of a small, unsplittable delivery are spread over all cores before typing.
+    """
+    records = balanced(read_flight_records(spark, source_dir, with_delivery))
     return normalize_raw(records, FLIGHT_COLUMNS, keep=DELIVERY_COLUMNS if with_delivery else ())
 
 

@@ -12,6 +12,7 @@ from tarmac.plans import raw as RAW
 from tarmac.plans import staging as S
 from tarmac.plans.fact import fact_flights
 from tarmac.plans.maker_mapping import build_maker_mapping
+from tarmac.sources.sinks import Warehouse
 
 
 class FlightWarehouse:
@@ -20,12 +21,21 @@ class FlightWarehouse:
     ``mapping`` is the maker mapping to canonicalise manufacturer names; by default it is built
     from the registries on first use. Frames that need only tails and keys (the fact and its
     reports) use the registries without the mapping, which changes no key or row count.
+
+    With a ``store``, each dimension is written there on first use and read back, so the
+    several consumers of a dimension (lookups, tests, reports) share one computation and its
+    size is known before it is broadcast.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str, mapping: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, mapping: DataFrame | None = None,
+                 store: Warehouse | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self._mapping = mapping
+        self.store = store
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return self.store.materialize(df, f"core.{name}") if self.store is not None else df
 
     # raw loads
     @cached_property
@@ -83,32 +93,32 @@ class FlightWarehouse:
     # dimensions
     @cached_property
     def dim_airport(self) -> DataFrame:
-        return D.dim_airport(self.stg_airports)
+        return self._keep(D.dim_airport(self.stg_airports), "dim_airport")
 
     @cached_property
     def dim_airline(self) -> DataFrame:
-        return D.dim_airline(self.airlines, self.stg_flights)
+        return self._keep(D.dim_airline(self.airlines, self.stg_flights), "dim_airline")
 
     @cached_property
     def dim_aircraft(self) -> DataFrame:
-        return D.dim_aircraft(self.stg_aircraft_faa, self.stg_aircraft_db, self.stg_flights)
+        return self._keep(D.dim_aircraft(self.stg_aircraft_faa, self.stg_aircraft_db, self.stg_flights), "dim_aircraft")
 
     @cached_property
     def dim_aircraft_keys(self) -> DataFrame:
         """The aircraft dimension without canonical makers: same rows, keys, years and seats."""
-        return D.dim_aircraft(self.stg_aircraft_faa_tails, self.stg_aircraft_db_tails, self.stg_flights)
+        return self._keep(D.dim_aircraft(self.stg_aircraft_faa_tails, self.stg_aircraft_db_tails, self.stg_flights), "dim_aircraft_keys")
 
     @cached_property
     def dim_cancellation_reason(self) -> DataFrame:
-        return D.dim_cancellation_reason(self.stg_flights)
+        return self._keep(D.dim_cancellation_reason(self.stg_flights), "dim_cancellation_reason")
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return D.dim_date(self.stg_flights)
+        return self._keep(D.dim_date(self.stg_flights), "dim_date")
 
     @cached_property
     def dim_time(self) -> DataFrame:
-        return D.dim_time(self.stg_flights)
+        return self._keep(D.dim_time(self.stg_flights), "dim_time")
 
     # fact
     @cached_property
