@@ -116,8 +116,12 @@ class CommittedLoads:
             if schema is None:
                 raise FileNotFoundError(f"no committed load under {self.path}")
             return self.spark.createDataFrame([], schema)
+        return self.read_loads(ids)
+
+    def read_loads(self, ids: Sequence[str]) -> DataFrame:
+        """The rows of the given loads; partition columns inside a load are kept, ``load_id`` is not."""
         paths = [self._dir(i) for i in ids]
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.option("basePath", self.path).parquet(*paths).drop("load_id")
 
 
 def load_id_for(*parts: str) -> str:

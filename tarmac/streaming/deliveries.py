@@ -90,7 +90,7 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
         if earlier:
             months = [r[0] for r in keyed.select("fact_month").distinct().collect()]
             stored = (
-                spark.read.parquet(*[f"{table_path}/load_id={i}" for i in earlier])
+                loads.read_loads(earlier)
                 .where(F.col("fact_month").isin(months))
                 .select(FACT_KEY)
                 .distinct()
