@@ -122,14 +122,15 @@ def dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fact
 
 def fact_flights_initial_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First fact load: writes ``stg.stg_flights``, ``core.dim_airport`` and
-    ``core.dim_aircraft``, then creates ``core.fact_flights`` from them."""
-    w = FlightWarehouse(spark, source_dir)
-    target = _target(spark, "fact_flights_initial")
-    stg = target.materialize(w.stg_flights, "stg.stg_flights")
-    airports = target.materialize(w.dim_airport, "core.dim_airport")
-    aircraft = target.materialize(w.dim_aircraft, "core.dim_aircraft")
-    return target.append_new(fact_flights(stg, airports, aircraft), "core.fact_flights", "Flight_Business_Key")
+    """First fact load: writes ``stg.stg_flights``, ``core.dim_airport`` and the aircraft keys,
+    then creates ``core.fact_flights`` from them.
+
+    The aircraft lookup needs only tails and keys, which do not depend on canonical maker
+    names, so the maker mapping is not built here.
+    """
+    w = _stored(spark, source_dir, "fact_flights_initial")
+    fact = fact_flights(w.stg_flights, w.dim_airport, w.dim_aircraft_keys)
+    return w.store.append_new(fact, "core.fact_flights", "Flight_Business_Key")
 
 
 def fact_flights_incremental_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,13 +140,15 @@ def fact_flights_incremental_job(spark: SparkSession, source_dir: str) -> DataFr
     keys or multiplicities as files are added), computed as one set-based replay and written
     to ``core.fact_flights``.
     """
-    w = _stored(spark, source_dir, "fact_flights_incremental")
-    raw = RAW.load_raw_flights(spark, source_dir, with_delivery=True)
     from tarmac.plans.staging import stg_flights
 
-    staged = stg_flights(raw, keep=("source_file", "received_at"))
-    fact = fact_flights(staged, w.dim_airport, w.dim_aircraft_keys, keep=("source_file", "received_at"))
-    return _target(spark, "fact_flights_incremental").materialize(replay_file_loads(fact), "core.fact_flights")
+    delivery = ("source_file", "received_at")
+    w = _stored(spark, source_dir, "fact_flights_incremental")
+    raw = RAW.load_raw_flights(spark, source_dir, with_delivery=True)
+    staged = w.store.materialize(stg_flights(raw, keep=delivery), "stg.stg_flight_deliveries")
+    w.stg_flights = staged.drop(*delivery)
+    fact = fact_flights(staged, w.dim_airport, w.dim_aircraft_keys, keep=delivery)
+    return w.store.materialize(replay_file_loads(fact), "core.fact_flights")
 
 
 # ---------------------------------------------------------------- data tests

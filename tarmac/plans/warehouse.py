@@ -22,9 +22,10 @@ class FlightWarehouse:
     from the registries on first use. Frames that need only tails and keys (the fact and its
     reports) use the registries without the mapping, which changes no key or row count.
 
-    With a ``store``, each dimension is written there on first use and read back, so the
-    several consumers of a dimension (lookups, tests, reports) share one computation and its
-    size is known before it is broadcast.
+    With a ``store``, the staged flights and each dimension are written there on first use and
+    read back, so the several consumers of a table (dimensions, lookups, tests, reports) share
+    one computation, read only the columns they need, and a dimension's size is known before it
+    is broadcast.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, mapping: DataFrame | None = None,
@@ -67,7 +68,8 @@ class FlightWarehouse:
     # staging
     @cached_property
     def stg_flights(self) -> DataFrame:
-        return S.stg_flights(self.raw_flights)
+        staged = S.stg_flights(self.raw_flights)
+        return self.store.materialize(staged, "stg.stg_flights") if self.store is not None else staged
 
     @cached_property
     def stg_airports(self) -> DataFrame:
