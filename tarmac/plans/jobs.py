@@ -315,6 +315,11 @@ def tail_utilization_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.tail_utilization(FlightWarehouse(spark, source_dir).stg_flights)
 
 
+def reactionary_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Knock-on delays per carrier and month over consecutive same-day legs of each aircraft."""
+    return REP.reactionary_delays(FlightWarehouse(spark, source_dir).stg_flights)
+
+
 def top_delayed_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.top_delayed_routes(FlightWarehouse(spark, source_dir).stg_flights)
 

@@ -286,3 +286,63 @@ def approx_distinct_tails(stg_flights: DataFrame, rsd: float = 0.01) -> DataFram
         .groupBy("Airline_Code", "Year", "Month")
         .agg(F.count(F.lit(1)).alias("flights"), F.approx_count_distinct("Tail_Number", rsd).alias("tails"))
     )
+
+
+# Columns that identify one flown leg of an aircraft when looking for rotations.
+ROTATION_LEG = ("Tail_Number", "Year", "Month", "Day", "Scheduled_Hour", "Scheduled_Minute", "Airline_Code",
+                "Flight_Number", "Origin_Airport_Code", "Dest_Airport_Code", "Arrival_Delay", "Departure_Delay")
+
+
+def reactionary_delays(stg_flights: DataFrame) -> DataFrame:
+    """Knock-on delay per carrier and month: how often an aircraft that arrives late leaves late
+    again on its next leg of the same day.
+
+    A rotation is two consecutive legs of one tail on one day, ordered by scheduled departure
+    (then carrier, flight number and airports), where the first leg's destination is the second
+    leg's origin and neither leg was cancelled or diverted. Repeated copies of a leg count once;
+    legs without a tail are not part of any rotation. Counted on the carrier of the second leg:
+    rotations, rotations after a late inbound (arrival delay of 15 minutes or more), those that
+    then also departed 15 minutes or more late, that share, and the mean departure delay after a
+    late and after an on-time inbound.
+
+    The legs are hash-partitioned once by tail and day; that one exchange serves both the
+    de-duplication and the ordered window, and a busy tail is spread over its days.
+    """
+    day = ["Tail_Number", "Year", "Month", "Day"]
+    legs = (
+        stg_flights.where(F.col("Tail_Number").isNotNull() & ~F.col("Is_Cancelled") & ~F.col("Is_Diverted"))
+        .select(*ROTATION_LEG)
+        .repartition(*day)
+        .distinct()
+    )
+    order = Window.partitionBy(*day).orderBy(
+        F.col("Scheduled_Hour").asc_nulls_first(), F.col("Scheduled_Minute").asc_nulls_first(),
+        F.col("Airline_Code").asc_nulls_first(), F.col("Flight_Number").asc_nulls_first(),
+        F.col("Origin_Airport_Code").asc_nulls_first(), F.col("Dest_Airport_Code").asc_nulls_first(),
+        F.col("Arrival_Delay").asc_nulls_first(), F.col("Departure_Delay").asc_nulls_first(),
+    )
+    paired = legs.select(
+        "Airline_Code", "Year", "Month", "Origin_Airport_Code", "Departure_Delay",
+        F.lag("Dest_Airport_Code").over(order).alias("_prev_dest"),
+        F.lag("Arrival_Delay").over(order).alias("_prev_arrival"),
+    )
+    rotations = paired.where(F.col("_prev_dest") == F.col("Origin_Airport_Code"))
+    late_in = F.col("_prev_arrival") >= DELAYED
+    on_time_in = F.col("_prev_arrival") < DELAYED
+    dep = F.col("Departure_Delay")
+    g = rotations.groupBy("Airline_Code", "Year", "Month").agg(
+        F.count(F.lit(1)).alias("rotations"),
+        F.count_if(late_in).alias("late_inbound"),
+        F.count_if(late_in & (dep >= DELAYED)).alias("late_inbound_late_outbound"),
+        F.sum(F.when(late_in, dep)).alias("_late_sum"),
+        F.count(F.when(late_in, dep)).alias("_late_n"),
+        F.sum(F.when(on_time_in, dep)).alias("_ok_sum"),
+        F.count(F.when(on_time_in, dep)).alias("_ok_n"),
+    )
+    return g.select(
+        "Airline_Code", "Year", "Month", "rotations", "late_inbound", "late_inbound_late_outbound",
+        F.when(F.col("late_inbound") > 0, F.col("late_inbound_late_outbound") / F.col("late_inbound"))
+        .alias("propagation_share"),
+        mean(F.col("_late_sum"), F.col("_late_n")).alias("avg_departure_delay_after_late_inbound"),
+        mean(F.col("_ok_sum"), F.col("_ok_n")).alias("avg_departure_delay_after_on_time_inbound"),
+    )
