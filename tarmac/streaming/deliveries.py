@@ -14,9 +14,11 @@ Files are assumed to arrive in delivery order; within a micro-batch they are ord
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.operators.dimensional import balanced
 from tarmac.plans import raw as RAW
 from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, delivery_order, fact_flights
 from tarmac.plans.staging import STG_FLIGHT_COLUMNS, stg_flights
@@ -26,6 +28,8 @@ from tarmac.sources.readers import normalize_raw
 from tarmac.sources.sinks import CommittedLoads, Warehouse
 
 DELIVERY_GLOB = "flight_records*.parquet"
+# Files per micro-batch of the job entry points, so that a large backlog is loaded in bounded steps.
+JOB_FILES_PER_BATCH = 1000
 
 
 def delivery_stream(spark: SparkSession, folder: str, glob: str = DELIVERY_GLOB,
@@ -39,7 +43,9 @@ def delivery_stream(spark: SparkSession, folder: str, glob: str = DELIVERY_GLOB,
 
 
 def _typed(batch: DataFrame) -> DataFrame:
-    return normalize_raw(batch, RAW.FLIGHT_COLUMNS, keep=RAW.DELIVERY_COLUMNS)
+    """A micro-batch's raw records with tokens nulled, spread over all cores when the batch
+    came from fewer splits than that (a few small files)."""
+    return normalize_raw(balanced(batch), RAW.FLIGHT_COLUMNS, keep=RAW.DELIVERY_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -82,23 +88,28 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
             return
         staged = stg_flights(_typed(batch), keep=RAW.DELIVERY_COLUMNS)
         fact = fact_flights(staged, dim_airport, dim_aircraft, keep=RAW.DELIVERY_COLUMNS)
-        fact = fact.withColumn("fact_month", (F.col("Date_SK") / 100).cast("int"))
-        keyed = fact.where(F.col(FACT_KEY).isNotNull())
-        first = keyed.groupBy(FACT_KEY).agg(F.min(delivery_order()).alias("_first"))
-        keyed = keyed.join(first, FACT_KEY).where(delivery_order() == F.col("_first")).drop("_first")
-        earlier = [i for i in loads.committed() if i < load_id]
-        if earlier:
-            months = [r[0] for r in keyed.select("fact_month").distinct().collect()]
-            stored = (
-                loads.read_loads(earlier)
-                .where(F.col("fact_month").isin(months))
-                .select(FACT_KEY)
-                .distinct()
-            )
-            keyed = keyed.join(stored, FACT_KEY, "left_anti")
-        out = keyed.unionByName(fact.where(F.col(FACT_KEY).isNull()))
-        out = out.select(*FACT_COLUMNS, "fact_month").repartition("fact_month")
-        loads.write(out, load_id, partition_by=("fact_month",))
+        # The batch's fact rows feed four plans below; keep them instead of re-staging the files.
+        fact = fact.withColumn("fact_month", (F.col("Date_SK") / 100).cast("int")).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        try:
+            keyed = fact.where(F.col(FACT_KEY).isNotNull())
+            first = keyed.groupBy(FACT_KEY).agg(F.min(delivery_order()).alias("_first"))
+            keyed = keyed.join(first, FACT_KEY).where(delivery_order() == F.col("_first")).drop("_first")
+            earlier = [i for i in loads.committed() if i < load_id]
+            if earlier:
+                months = [r[0] for r in keyed.select("fact_month").distinct().collect()]
+                stored = (
+                    loads.read_loads(earlier)
+                    .where(F.col("fact_month").isin(months))
+                    .select(FACT_KEY)
+                    .distinct()
+                )
+                keyed = keyed.join(stored, FACT_KEY, "left_anti")
+            out = keyed.unionByName(fact.where(F.col(FACT_KEY).isNull()))
+            out = out.select(*FACT_COLUMNS, "fact_month").repartition("fact_month")
+            loads.write(out, load_id, partition_by=("fact_month",))
+        finally:
+            fact.unpersist()
 
     _run(delivery_stream(spark, folder, glob, files_per_batch), handle, checkpoint)
     return loads.read().select(*FACT_COLUMNS)
@@ -107,7 +118,8 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
 def stream_stg_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the delivered flight records of ``source_dir`` as a stream into a fresh table."""
     run = new_run_dir(spark, "stream_stg_flights")
-    return stage_deliveries(spark, source_dir, f"{run}/stg/stg_flights", f"{run}/_checkpoints/stg_flights")
+    return stage_deliveries(spark, source_dir, f"{run}/stg/stg_flights", f"{run}/_checkpoints/stg_flights",
+                            files_per_batch=JOB_FILES_PER_BATCH)
 
 
 def stream_fact_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,4 +131,4 @@ def stream_fact_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
     airports = wh.materialize(w.dim_airport, "core.dim_airport")
     aircraft = wh.materialize(w.dim_aircraft_keys.select("Aircraft_SK", "Tail_Number"), "core.dim_aircraft_keys")
     return load_fact_deliveries(spark, source_dir, f"{run}/core/fact_flights", f"{run}/_checkpoints/fact_flights",
-                                airports, aircraft)
+                                airports, aircraft, files_per_batch=JOB_FILES_PER_BATCH)
