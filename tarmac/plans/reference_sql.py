@@ -451,6 +451,31 @@ STAGED_SQL = {
     "stream_stg_flights": _over("SELECT * FROM stg_flights"),
 }
 
+REACTIONARY_DELAYS_SQL = _over("""
+SELECT Airline_Code, Year, Month, count(*) AS rotations,
+       count(*) FILTER (WHERE prev_arrival >= 15) AS late_inbound,
+       count(*) FILTER (WHERE prev_arrival >= 15 AND Departure_Delay >= 15) AS late_inbound_late_outbound,
+       CASE WHEN count(*) FILTER (WHERE prev_arrival >= 15) > 0
+            THEN (count(*) FILTER (WHERE prev_arrival >= 15 AND Departure_Delay >= 15))
+                 / (count(*) FILTER (WHERE prev_arrival >= 15)) END AS propagation_share,
+       CAST(sum(Departure_Delay) FILTER (WHERE prev_arrival >= 15) AS DOUBLE)
+           / nullif(count(Departure_Delay) FILTER (WHERE prev_arrival >= 15), 0) AS avg_departure_delay_after_late_inbound,
+       CAST(sum(Departure_Delay) FILTER (WHERE prev_arrival < 15) AS DOUBLE)
+           / nullif(count(Departure_Delay) FILTER (WHERE prev_arrival < 15), 0) AS avg_departure_delay_after_on_time_inbound
+FROM (
+  SELECT Airline_Code, Year, Month, Origin_Airport_Code, Departure_Delay,
+         lag(Dest_Airport_Code) OVER w AS prev_dest, lag(Arrival_Delay) OVER w AS prev_arrival
+  FROM (SELECT DISTINCT Tail_Number, Year, Month, Day, Scheduled_Hour, Scheduled_Minute, Airline_Code, Flight_Number,
+                        Origin_Airport_Code, Dest_Airport_Code, Arrival_Delay, Departure_Delay
+        FROM stg_flights WHERE Tail_Number IS NOT NULL AND NOT Is_Cancelled AND NOT Is_Diverted) legs
+  WINDOW w AS (PARTITION BY Tail_Number, Year, Month, Day
+               ORDER BY Scheduled_Hour NULLS FIRST, Scheduled_Minute NULLS FIRST, Airline_Code NULLS FIRST,
+                        Flight_Number NULLS FIRST, Origin_Airport_Code NULLS FIRST, Dest_Airport_Code NULLS FIRST,
+                        Arrival_Delay NULLS FIRST, Departure_Delay NULLS FIRST)
+) paired
+WHERE prev_dest = Origin_Airport_Code
+GROUP BY Airline_Code, Year, Month""")
+
 
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result the SQL states exactly."""
@@ -465,6 +490,7 @@ def reference_queries() -> dict[str, str]:
         "delay_by_aircraft_age": DELAY_BY_AIRCRAFT_AGE_SQL,
         "tail_utilization": TAIL_UTILIZATION_SQL,
         "top_delayed_routes": TOP_DELAYED_ROUTES_SQL,
+        "reactionary_delays": REACTIONARY_DELAYS_SQL,
         "hub_monthly_rank": HUB_MONTHLY_RANK_SQL,
         "weekend_vs_weekday": WEEKEND_VS_WEEKDAY_SQL,
         "carrier_type_summary": CARRIER_TYPE_SUMMARY_SQL,
