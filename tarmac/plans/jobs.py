@@ -320,6 +320,11 @@ def reactionary_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.reactionary_delays(FlightWarehouse(spark, source_dir).stg_flights)
 
 
+def route_carrier_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carrier shares of flights and delayed flights per airport pair and month."""
+    return REP.route_carrier_share(FlightWarehouse(spark, source_dir).stg_flights)
+
+
 def top_delayed_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.top_delayed_routes(FlightWarehouse(spark, source_dir).stg_flights)
 

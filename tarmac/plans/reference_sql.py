@@ -476,6 +476,15 @@ FROM (
 WHERE prev_dest = Origin_Airport_Code
 GROUP BY Airline_Code, Year, Month""")
 
+ROUTE_CARRIER_SHARE_SQL = _over("""
+SELECT Origin_Airport_Code, Dest_Airport_Code, Year, Month, Airline_Code, flights, delayed,
+       flights / sum(flights) OVER r AS flight_share,
+       CASE WHEN sum(delayed) OVER r > 0 THEN delayed / sum(delayed) OVER r END AS delayed_share
+FROM (SELECT Origin_Airport_Code, Dest_Airport_Code, Year, Month, Airline_Code, count(*) AS flights,
+             count(*) FILTER (WHERE Arrival_Delay >= 15) AS delayed
+      FROM stg_flights GROUP BY ALL) g
+WINDOW r AS (PARTITION BY Origin_Airport_Code, Dest_Airport_Code, Year, Month)""")
+
 
 def reference_queries() -> dict[str, str]:
     """Job name -> reference SQL, for every job whose result the SQL states exactly."""
@@ -491,6 +500,7 @@ def reference_queries() -> dict[str, str]:
         "tail_utilization": TAIL_UTILIZATION_SQL,
         "top_delayed_routes": TOP_DELAYED_ROUTES_SQL,
         "reactionary_delays": REACTIONARY_DELAYS_SQL,
+        "route_carrier_share": ROUTE_CARRIER_SHARE_SQL,
         "hub_monthly_rank": HUB_MONTHLY_RANK_SQL,
         "weekend_vs_weekday": WEEKEND_VS_WEEKDAY_SQL,
         "carrier_type_summary": CARRIER_TYPE_SUMMARY_SQL,

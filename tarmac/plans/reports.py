@@ -346,3 +346,26 @@ def reactionary_delays(stg_flights: DataFrame) -> DataFrame:
         mean(F.col("_late_sum"), F.col("_late_n")).alias("avg_departure_delay_after_late_inbound"),
         mean(F.col("_ok_sum"), F.col("_ok_n")).alias("avg_departure_delay_after_on_time_inbound"),
     )
+
+
+def route_carrier_share(stg_flights: DataFrame) -> DataFrame:
+    """Each carrier's share of the flights, and of the delayed flights (arrival 15 minutes or
+    more late), on every airport pair per month.
+
+    The flights are aggregated (map-side first) to one row per route, month and carrier before
+    the route totals are taken over a window, so the window sees at most one row per carrier
+    and a busy route costs no more than a quiet one.
+    """
+    route = ["Origin_Airport_Code", "Dest_Airport_Code", "Year", "Month"]
+    g = stg_flights.groupBy(*route, "Airline_Code").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("Arrival_Delay") >= DELAYED).alias("delayed"),
+    )
+    w = Window.partitionBy(*route)
+    route_flights = F.sum("flights").over(w)
+    route_delayed = F.sum("delayed").over(w)
+    return g.select(
+        *route, "Airline_Code", "flights", "delayed",
+        (F.col("flights") / route_flights).alias("flight_share"),
+        F.when(route_delayed > 0, F.col("delayed") / route_delayed).alias("delayed_share"),
+    )
