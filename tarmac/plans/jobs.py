@@ -86,7 +86,10 @@ def stg_aircraft_db_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def _dimension_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return getattr(_stored(spark, source_dir, name), name)
+    """Build one dimension into a fresh run folder; staged flights feed it directly, since
+    they have no other reader in the job."""
+    w = FlightWarehouse(spark, source_dir, store=_target(spark, name), store_staging=False)
+    return getattr(w, name)
 
 
 def dim_airport_job(spark: SparkSession, source_dir: str) -> DataFrame:

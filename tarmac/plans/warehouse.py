@@ -22,18 +22,19 @@ class FlightWarehouse:
     from the registries on first use. Frames that need only tails and keys (the fact and its
     reports) use the registries without the mapping, which changes no key or row count.
 
-    With a ``store``, the staged flights and each dimension are written there on first use and
-    read back, so the several consumers of a table (dimensions, lookups, tests, reports) share
+    With a ``store``, the staged flights (unless ``store_staging`` is off, for a job that reads
+    them only once) and each dimension are written there on first use and read back, so the several consumers of a table (dimensions, lookups, tests, reports) share
     one computation, read only the columns they need, and a dimension's size is known before it
     is broadcast.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, mapping: DataFrame | None = None,
-                 store: Warehouse | None = None):
+                 store: Warehouse | None = None, store_staging: bool = True):
         self.spark = spark
         self.source_dir = source_dir
         self._mapping = mapping
         self.store = store
+        self.store_staging = store_staging
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return self.store.materialize(df, f"core.{name}") if self.store is not None else df
@@ -69,7 +70,9 @@ class FlightWarehouse:
     @cached_property
     def stg_flights(self) -> DataFrame:
         staged = S.stg_flights(self.raw_flights)
-        return self.store.materialize(staged, "stg.stg_flights") if self.store is not None else staged
+        if self.store is None or not self.store_staging:
+            return staged
+        return self.store.materialize(staged, "stg.stg_flights")
 
     @cached_property
     def stg_airports(self) -> DataFrame:
