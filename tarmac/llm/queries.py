@@ -2,11 +2,34 @@
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import read_table
+from tarmac.llm.packing import pack
 from tarmac.llm.sharding import shard_by_bytes
+from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.session import new_run_dir
+
+
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def simple8b_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token-id files and return each document's digest, read back from them."""
+    path = new_run_dir(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path, lambda ids: (zlib.crc32(ids.astype("<u4").tobytes()),), "ids_crc32 long")
+
+
+def harmonic_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 tokens: one row per piece."""
+    return pack(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), end_id=1)
 
 
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
