@@ -27,3 +27,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def held_out(doc_id="doc_id", folds: int = 5):
     """True for documents whose labels no model may learn from: crc32 of the id modulo ``folds`` is 0."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == 0, F.lit(False))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` of about ``most`` documents that a model may learn from.
+
+    Held-out documents and null labels are left out. When there are more, a hash of the id picks
+    evenly, so the same documents are chosen on every run.
+    """
+    known = labels.where(~held_out() & F.col(label).isNotNull()).select(F.col("doc_id").alias("_doc"), F.col(label).cast("int").alias("label"))
+    share = min(1.0, most / max(1, known.count()))
+    chosen = known.where(F.pmod(F.xxhash64("_doc"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "label")

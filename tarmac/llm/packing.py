@@ -71,8 +71,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) ->
         part, row, enc = TaskContext.get().partitionId(), 0, encoder(tokenizer, drops_space=True)
         for b in batches:
             rows = []
-            for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-                ids = np.append(enc.ids(text.as_py()), np.uint32(end_id)).astype("<u4")
+            for doc, found in zip(b.column("doc_id").to_pylist(), enc.ids(b.column("text").to_pylist())):
+                ids = np.append(found, np.uint32(end_id)).astype("<u4")
                 at = 0
                 for n in [capacity] * (len(ids) // capacity) + list(rest_lengths(len(ids) % capacity, capacity)):
                     rows.append((doc, at, n, zlib.crc32(ids[at : at + n]), len(ids), part, row, capacity // n))

@@ -52,8 +52,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, r
             return pa.RecordBatch.from_pylist([made], schema=_ARROW)
 
         for b in batches:
-            for doc, text in zip(b.column("doc_id").to_pylist(), b.column("text")):
-                ids.append(np.append(enc.ids(text.as_py()), np.uint32(end_id)))
+            for doc, found in zip(b.column("doc_id").to_pylist(), enc.ids(b.column("text").to_pylist())):
+                ids.append(np.append(found, np.uint32(end_id)))
                 docs.append(doc)
                 held += len(ids[-1])
                 if held >= run_ids:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import batched
 
 import numpy as np
 
@@ -39,59 +41,80 @@ def _word_pieces(text: str) -> list[str]:
     return _split_marks(text).replace("\n", "\0").replace(" ", "\0").split("\0")
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order they first appear, and lists those not yet encoded."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = n = len(self)
+        self.new.append(piece)
+        return n
+
+
 class Encoder:
     """Encodes texts with one tokenizer file inside a task.
 
-    ``drops_space`` says that the vocabulary ignores white space. The memo holds ``memo`` pieces
-    at most and starts anew when full; pieces over 64 characters aren't kept. This bounds memory
-    and never changes an id.
+    ``drops_space`` says that the vocabulary ignores white space. The memo starts anew once it
+    holds ``memo`` pieces or 16 times as many characters. This bounds memory and never changes an id.
     """
 
     def __init__(self, path: str, drops_space: bool = False, memo: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode_batch_fast
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.model._resize_cache(0)  # the memo here takes its place
+        self._encode = tokenizer.encode_batch_fast
         self._cut = _word_pieces if drops_space else _byte_pieces
+        # New pieces of this form are encoded as one text, with a separator whose id none of them has.
+        self._plain = re.compile(r"[^\s,]+" if drops_space else r" ?\S+").fullmatch
+        self._between = " , " if drops_space else "\n"
+        (self._mark,) = self._encode([self._between], add_special_tokens=False)[0].ids
         self._most = memo
         self._forget()
 
     def _forget(self) -> None:
-        self._number: dict[str, int] = {"": 0}
+        self._number, self._chars = _Numbers(), 0
         self._start, self._length = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
         self._ids, self._used = np.zeros(1 << 18, np.uint32), 0
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self._encode(pieces, add_special_tokens=False)]
-        n, lengths = len(self._number), np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+    def _learn(self) -> None:
+        """Encode the new pieces and store their ids."""
+        new, self._number.new = self._number.new, []
+        plain = [p for p in new if self._plain(p)]
+        other = [p for p in new if not self._plain(p)]
+        ids = np.array(self._encode([self._between.join(plain)], add_special_tokens=False)[0].ids if plain else [], np.uint32)
+        is_mark = ids == self._mark
+        stops = np.append(np.flatnonzero(is_mark), len(ids)) if plain else np.zeros(0, np.int64)
+        rest = [e.ids for e in self._encode(other, add_special_tokens=False)]
+        flat = np.concatenate([ids[~is_mark], np.array([i for r in rest for i in r], np.uint32)])
+        lengths = np.concatenate([np.diff(stops, prepend=-1) - 1, np.array([len(r) for r in rest], np.int64)])
+        at = np.array([self._number[p] for p in (*plain, *other)], np.int64)
         while self._used + len(flat) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while n + len(pieces) > len(self._start):
+        while len(self._number) > len(self._start):
             self._start, self._length = (np.concatenate([x, np.zeros_like(x)]) for x in (self._start, self._length))
         self._ids[self._used : self._used + len(flat)] = flat
-        self._start[n : n + len(pieces)] = self._used + np.cumsum(lengths) - lengths
-        self._length[n : n + len(pieces)] = lengths
+        self._start[at] = self._used + np.cumsum(lengths) - lengths
+        self._length[at] = lengths
         self._used += len(flat)
-        self._number.update(zip(pieces, range(n, n + len(pieces))))
-
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids of one whole text as unsigned 32-bit integers; a null text has none."""
-        pieces = self._cut(text or "")
-        known = self._number.get
-        numbers = [known(p) for p in pieces]
-        if None in numbers:
-            if len(self._number) > self._most:
+        self._chars += sum(map(len, new))
+
+    def ids(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of each whole text as unsigned 32-bit integers; a null text has none."""
+        for some in batched(texts, 100):
+            if len(self._number) > self._most or self._chars > 16 * self._most:
                 self._forget()
-            new = list(dict.fromkeys(p for p in pieces if p not in self._number))
-            if len(new) > self._most or max(map(len, new)) > 64:
-                return np.array(self._encode([text], add_special_tokens=False)[0].ids, np.uint32)
-            self._learn(new)
-            numbers = [self._number[p] for p in pieces]
-        at = np.array(numbers, np.int64)
-        lengths = self._length[at]
-        shift = self._start[at] - (np.cumsum(lengths) - lengths)
-        return self._ids[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
+            numbers = [np.array(list(map(self._number.__getitem__, self._cut(t or ""))), np.int64) for t in some]
+            if self._number.new:
+                self._learn()
+            for at in numbers:
+                lengths = self._length[at]
+                ends = np.cumsum(lengths)
+                yield self._ids[np.repeat(self._start[at] - ends + lengths, lengths) + np.arange(ends[-1])]
 
 
 @cache
