@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import read_table
+from tarmac.llm.decontamination import find_items
 from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack
 from tarmac.llm.quality_model import fit_quality
 from tarmac.llm.quality_rules import learn_rules, measured, rejected_by
 from tarmac.llm.sharding import shard_by_bytes
+from tarmac.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import fit_toxicity, predictions
 from tarmac.session import new_run_dir
@@ -75,3 +77,18 @@ def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     return near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the place."""
+    return find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_passages_by_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 13-word passages of earlier ones."""
+    return remove_repeated_words(read_table(spark, folder, "documents")).drop("kept")
+
+
+def repeated_passages_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without 100-byte strings that start earlier."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents")).drop("kept")

@@ -42,14 +42,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Polynomial hash of every prefix of ``data``; see ``span_hash``."""
-    up, _ = _powers(1 << max(21, (len(data) + 1).bit_length()))
-    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODE[data] * up[: len(data)])])
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """Bytes as symbols for ``prefix_sums``."""
+    return _CODE[data]
+
+
+def prefix_sums(symbols: np.ndarray) -> np.ndarray:
+    """Polynomial hash of every prefix of 64-bit ``symbols``; see ``span_hash``."""
+    up, _ = _powers(1 << max(21, (len(symbols) + 1).bit_length()))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[: len(symbols)])])
 
 
 def span_hash(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Hash of each span of the bytes that ``sums`` was made from; equal bytes hash alike anywhere."""
+    """Hash of each span of the symbols that ``sums`` was made from; equal spans hash alike anywhere."""
     _, down = _powers(1 << max(21, len(sums).bit_length()))
     return mixed((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
 
@@ -73,12 +78,12 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         edge = np.ones(len(part) + 2, bool)
         edge[1:-1] = _IS_WHITE[part]
         # A text that starts right after another's last letter still starts a word.
-        inner = ends[(ends > low) & (ends < high)] - low
+        inner = np.unique(ends[(ends > low) & (ends < high)]) - low
         change = edge[1:] != edge[:-1]
         start, stop = np.flatnonzero(change & ~edge[1:]), np.flatnonzero(change & edge[1:])
         cut = inner[~edge[inner] & ~edge[inner + 1]]
         start, stop = np.sort(np.append(start, cut)), np.sort(np.append(stop, cut))
-        hashes.append(span_hash(prefix_sums(part), start, stop))
+        hashes.append(span_hash(prefix_sums(byte_codes(part)), start, stop))
         starts.append(start + low)
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)
 
