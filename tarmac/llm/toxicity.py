@@ -103,12 +103,14 @@ def _logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndar
     return w[:-1] * values, float(w[-1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, features: int = 4096, penalty: float = 1e-5, steps: int = 200) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, features: int = 4096, least_gain: float = 25.0, penalty: float = 1e-5, steps: int = 200) -> ToxicityModel:
     """Learn from ``labels.toxic`` of about ``most`` documents that aren't held out.
 
     Class shares are counted in Spark; only the ``features`` most telling n-grams, and which of
-    them each sampled text holds, come to the driver. Without labels of both classes every text
-    scores the share of toxic labels, 0 if there are none.
+    them each sampled text holds, come to the driver. An n-gram must
+    reach ``least_gain``, which chance hardly does among a million of them, so that a small sample
+    teaches few n-grams rather than wrong ones. Without labels of both classes every text scores
+    about the only label seen, 0 if there is none.
     """
     sample = stored(labelled_sample(docs, labels, "toxic", most), "toxicity-sample")
     of = {r["label"]: r["n"] for r in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -136,7 +138,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, feature
 
     shares = sample.mapInArrow(count, "hash long, clean long, toxic long").groupBy("hash").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
     p, q = (F.col("t") + 1) / (toxic + 2), (F.col("c") + 1) / (clean + 2)
-    telling = shares.select("hash", F.log(p / q).alias("ratio"), (F.abs(p - q) * F.abs(F.log(p / q))).alias("gain"))
+    # The likelihood ratio of "the n-gram tells the classes apart" against chance.
+    share = (F.col("t") + F.col("c")) / (toxic + clean)
+    part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+    gain = sum(2 * (part(F.col(k), n * share) + part(n - F.col(k), n * (1 - share))) for k, n in (("t", toxic), ("c", clean)))
+    telling = shares.select("hash", F.log(p / q).alias("ratio"), gain.alias("gain")).where(F.col("gain") >= least_gain)
     top = telling.orderBy(F.desc("gain"), "hash").limit(features).toPandas()
     model = ToxicityModel(top["hash"].to_numpy(), top["ratio"].to_numpy(), 0.0)
 
