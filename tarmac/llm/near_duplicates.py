@@ -21,6 +21,8 @@ from tarmac.llm.words import mixed, text_bytes, text_shingles, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 12, 3
+#: How far below the threshold an estimate may lie: 3.7 of its standard deviations at 0.8.
+MARGIN = 0.25
 _BUCKET_BITS, _CHUNK = 18, 1 << 12
 _DRAWS = 1 << 16
 _rng = np.random.default_rng(5)
@@ -84,8 +86,8 @@ def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
     return float(common / max(u.sum() + v.sum() - common, 1e-9))
 
 
-def _keys(shingles: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """Band keys of one text: a key for each band, and one for each pair of neighbouring bands."""
+def _samples(shingles: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The weighted samples of one text."""
     found, weight = weighted(shingles, idf)
     log_w = np.log(weight).astype(np.float32)
     samples = np.empty(len(_FACTORS), np.uint64)
@@ -95,6 +97,11 @@ def _keys(shingles: np.ndarray, idf: np.ndarray) -> np.ndarray:
         t = np.floor(log_w / r + beta)
         best = np.argmin(_LOG_C[draw] - r * (t - beta + 1))
         samples[s] = draw[best] << 20 ^ int(t[best]) + (1 << 19)
+    return samples
+
+
+def _keys(samples: np.ndarray) -> np.ndarray:
+    """Band keys of one text: a key for each band, and one for each pair of neighbouring bands."""
     bands = np.arange(BANDS, dtype=np.uint64)
     for column in samples.reshape(BANDS, ROWS).T:
         bands = mixed(bands * np.uint64(0x2545F4914F6CDD1D) + column)
@@ -128,8 +135,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Two texts are linked when the weighted Jaccard similarity of their five-word shingles reaches
     ``threshold``; a class is what links connect. Texts of equal words count once, whatever their
     number. A text without words, null or not, is a class of its own, and so is a row without a
-    ``doc_id``, whose ``class_id`` is null. At a similarity of 0.8 the bands miss about 2 pairs in
-    10,000. In a band each text is compared with the band's least document, in wide bands that
+    ``doc_id``, whose ``class_id`` is null. At a similarity of 0.8 the bands and the estimate before
+    the exact comparison miss less than 1 pair in 1,000. In a band each text is compared with the band's least document, in wide bands that
     unrelated texts may share and again in narrow ones, so the number of pairs grows with the
     number of texts even where thousands are alike.
     """
@@ -138,21 +145,28 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words, first = word_hashes(*text_bytes(b.column("text")))
-            prints, keys = [], []
+            prints, keys, samples = [], [], []
             for (x, y), s in zip(zip(first, first[1:]), text_shingles(b.column("text"), SHINGLE)):
                 prints.append(blake2b(words[x:y].tobytes(), digest_size=16).digest())
-                keys.append(_keys(s, idf) if len(s) else None)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "print", "keys"])
+                drawn = _samples(s, idf) if len(s) else None
+                keys.append(None if drawn is None else _keys(drawn))
+                samples.append(None if drawn is None else mixed(drawn).astype(np.uint32).view(np.int32))
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
+                                             names=["doc_id", "print", "keys", "samples"])
 
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(ids.mapInArrow(sign, "doc_id long, print binary, keys array<long>"), "near-signatures")
+    signed = stored(ids.mapInArrow(sign, "doc_id long, print binary, keys array<long>, samples array<int>"), "near-signatures")
     full = signed.where("doc_id is not null and keys is not null")
-    first = full.groupBy("print").agg(F.min(F.struct("doc_id", "keys")).alias("f")).select("print", F.col("f.doc_id").alias("rep"), "f.keys")
+    first = full.groupBy("print").agg(F.min(F.struct("doc_id", "keys", "samples")).alias("f")).select("print", F.col("f.doc_id").alias("rep"), "f.keys", "f.samples")
     first = stored(first, "near-representatives")
 
     banded = first.select("rep", F.explode("keys").alias("key"))
     heads = banded.groupBy("key").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").select("key", "head")
-    pairs = stored(banded.join(heads, "key").where("rep <> head").select("rep", "head").distinct(), "near-candidates")
+    met = banded.join(heads, "key").where("rep <> head").select("rep", "head").distinct()
+    # Equal samples estimate the similarity; pairs far below the threshold need no look at their texts.
+    both = met.join(first.select("rep", "samples"), "rep").join(first.select(F.col("rep").alias("head"), F.col("samples").alias("others")), "head")
+    agree = F.size(F.filter(F.zip_with("samples", "others", lambda x, y: x == y), lambda same: same))
+    pairs = stored(both.where(agree >= (threshold - MARGIN) * BANDS * ROWS).select("rep", "head"), "near-candidates")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
