@@ -77,6 +77,13 @@ def delivery_order() -> Column:
     return F.struct(F.col("received_at"), F.col("source_file"))
 
 
+def first_deliveries(fact_with_files: DataFrame) -> DataFrame:
+    """The rows with a business key that come from the first file holding that key."""
+    keyed = fact_with_files.where(F.col(FACT_KEY).isNotNull())
+    first = keyed.groupBy(FACT_KEY).agg(F.min(delivery_order()).alias("_first"))
+    return keyed.join(first, FACT_KEY).where(delivery_order() == F.col("_first")).drop("_first")
+
+
 def replay_file_loads(fact_with_files: DataFrame) -> DataFrame:
     """The fact table that loading the deliveries file by file, append-only, leaves behind.
 
@@ -90,14 +97,7 @@ def replay_file_loads(fact_with_files: DataFrame) -> DataFrame:
     partial aggregate (a hot key costs one row per task before the shuffle), and the file
     positions come from a distributed ordinal over the distinct files.
     """
-    order = delivery_order()
-    keyed = fact_with_files.where(F.col(FACT_KEY).isNotNull())
-    first = keyed.groupBy(FACT_KEY).agg(F.min(order).alias("_first"))
-    kept = (
-        keyed.join(first, FACT_KEY)
-        .where(order == F.col("_first"))
-        .select(*FACT_COLUMNS)
-    )
+    kept = first_deliveries(fact_with_files).select(*FACT_COLUMNS)
     files = fact_with_files.select("received_at", "source_file").distinct()
     ranked = ordinal(files, [F.col("received_at"), F.col("source_file")], "_pos")
     total = ranked.count()

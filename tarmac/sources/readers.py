@@ -47,9 +47,11 @@ def is_token(c: Column, tokens: Sequence[str] = NA_TOKENS) -> Column:
 def to_number(c: Column, kind: str) -> Column:
     """Type numeric text: ``int`` truncates toward zero ('0098' -> 98, '1.0' -> 1), ``double`` keeps it.
 
-    The cast is strict (ANSI): text that is not a number fails the job, as a typed load must.
+    Text that is not written as a number fails the job, as a typed load must. A cast alone would
+    take '5d', ' 5 ' and 'Infinity'.
     """
-    value = c.cast("double")
+    refused = F.raise_error(F.concat(F.lit("not a number: "), c)).cast("double")
+    value = F.when(~c.rlike(NUMBER_PATTERN), refused).otherwise(c.cast("double"))
     if kind == "int":
         return value.cast("int")
     if kind == "bigint":

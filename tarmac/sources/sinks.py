@@ -7,6 +7,7 @@ registered in the session catalog so that SQL can read it (``SELECT * FROM core.
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from tarmac.session import list_dirs, path_exists, read_marker, write_marker
 
 _COMMIT = "_COMMITTED"
+# Table property that marks tables registered here, the only ones a later run may replace.
+_MADE_BY = "tarmac.registered"
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -32,11 +36,18 @@ class Warehouse:
         return path_exists(self.spark, self.path(name))
 
     def _register(self, name: str) -> None:
+        """Make ``name`` a table over the written files; a table that others made keeps its name."""
         schema, table = name.split(".", 1)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
+        if self.spark.catalog.tableExists(f"`{schema}`.`{table}`"):
+            properties = self.spark.sql(f"SHOW TBLPROPERTIES `{schema}`.`{table}`")
+            if properties.where(F.col("key") == _MADE_BY).isEmpty():
+                _log.warning("%s is a table made elsewhere; the new one is at %s only", name, self.path(name))
+                return
         self.spark.sql(f"DROP TABLE IF EXISTS `{schema}`.`{table}`")
         self.spark.sql(
-            f"CREATE TABLE `{schema}`.`{table}` USING parquet LOCATION '{self.path(name)}'"
+            f"CREATE TABLE `{schema}`.`{table}` USING parquet LOCATION '{self.path(name)}' "
+            f"TBLPROPERTIES ('{_MADE_BY}' = 'true')"
         )
 
     def read(self, name: str) -> DataFrame:

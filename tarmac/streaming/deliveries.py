@@ -8,8 +8,8 @@ only once its commit marker exists (:class:`~tarmac.sources.sinks.CommittedLoads
 re-runs an uncommitted epoch over the same files and skips a committed one, so no file is
 repeated or skipped however often the job stops.
 
-Files are assumed to arrive in delivery order; within a micro-batch they are ordered by
-``(received_at, source_file)``.
+Files are ordered by ``(received_at, source_file)``, whatever batch they come in, so the fact does
+not depend on how deliveries are grouped into batches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators.dimensional import balanced
 from tarmac.plans import raw as RAW
-from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, delivery_order, fact_flights
+from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, delivery_order, fact_flights, first_deliveries
 from tarmac.plans.staging import STG_FLIGHT_COLUMNS, stg_flights
 from tarmac.plans.warehouse import FlightWarehouse
 from tarmac.session import new_run_dir
@@ -28,18 +28,16 @@ from tarmac.sources.readers import normalize_raw
 from tarmac.sources.sinks import CommittedLoads, Warehouse
 
 DELIVERY_GLOB = "flight_records*.parquet"
-# Files per micro-batch of the job entry points, so that a large backlog is loaded in bounded steps.
-JOB_FILES_PER_BATCH = 1000
 
 
 def delivery_stream(spark: SparkSession, folder: str, glob: str = DELIVERY_GLOB,
                     files_per_batch: int | None = None) -> DataFrame:
-    """Stream of raw flight records from delivery files in ``folder`` (schema from the files)."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream of raw flight records from deliveries in ``folder``, each a file or a folder of part files."""
+    deliveries = f"{folder.rstrip('/')}/{glob}"
+    reader = spark.readStream.schema(spark.read.parquet(deliveries).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(deliveries)
 
 
 def _typed(batch: DataFrame) -> DataFrame:
@@ -75,10 +73,11 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
                          files_per_batch: int | None = None) -> DataFrame:
     """Append fact rows as deliveries arrive, keeping only business keys not stored before.
 
-    Within a micro-batch a key keeps only the rows of its first file; a key already stored by
-    an earlier epoch is dropped (corrections are never applied). Rows with a NULL key are always
-    appended. The stored keys are read from committed loads only, partition-pruned by the
-    batch's flight months, since a business key starts with its date.
+    A key keeps only the rows of its first file (corrections are never applied). Rows are stored
+    with their file: a batch leaves out keys that an earlier file stored, and where a late batch
+    brings an earlier file, the returned table holds that file's rows instead. Rows with a NULL
+    key are always appended. The stored keys are read from committed loads only, partition-pruned
+    by the batch's flight months, since a business key starts with its date.
     """
     loads = CommittedLoads(spark, table_path)
 
@@ -92,34 +91,34 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
         fact = fact.withColumn("fact_month", (F.col("Date_SK") / 100).cast("int")).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            keyed = fact.where(F.col(FACT_KEY).isNotNull())
-            first = keyed.groupBy(FACT_KEY).agg(F.min(delivery_order()).alias("_first"))
-            keyed = keyed.join(first, FACT_KEY).where(delivery_order() == F.col("_first")).drop("_first")
+            keyed = first_deliveries(fact)
             earlier = [i for i in loads.committed() if i < load_id]
             if earlier:
                 months = [r[0] for r in keyed.select("fact_month").distinct().collect()]
                 stored = (
                     loads.read_loads(earlier)
                     .where(F.col("fact_month").isin(months))
-                    .select(FACT_KEY)
-                    .distinct()
+                    .groupBy(FACT_KEY)
+                    .agg(F.min(delivery_order()).alias("_stored"))
                 )
-                keyed = keyed.join(stored, FACT_KEY, "left_anti")
+                unseen = F.col("_stored").isNull() | (delivery_order() <= F.col("_stored"))
+                keyed = keyed.join(stored, FACT_KEY, "left").where(unseen).drop("_stored")
             out = keyed.unionByName(fact.where(F.col(FACT_KEY).isNull()))
-            out = out.select(*FACT_COLUMNS, "fact_month").repartition("fact_month")
+            # A delivery mostly holds one month; rebalancing splits it over several tasks.
+            out = out.select(*FACT_COLUMNS, *RAW.DELIVERY_COLUMNS, "fact_month").hint("rebalance", "fact_month")
             loads.write(out, load_id, partition_by=("fact_month",))
         finally:
             fact.unpersist()
 
     _run(delivery_stream(spark, folder, glob, files_per_batch), handle, checkpoint)
-    return loads.read().select(*FACT_COLUMNS)
+    rows = loads.read()
+    return first_deliveries(rows).unionByName(rows.where(F.col(FACT_KEY).isNull())).select(*FACT_COLUMNS)
 
 
 def stream_stg_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the delivered flight records of ``source_dir`` as a stream into a fresh table."""
     run = new_run_dir(spark, "stream_stg_flights")
-    return stage_deliveries(spark, source_dir, f"{run}/stg/stg_flights", f"{run}/_checkpoints/stg_flights",
-                            files_per_batch=JOB_FILES_PER_BATCH)
+    return stage_deliveries(spark, source_dir, f"{run}/stg/stg_flights", f"{run}/_checkpoints/stg_flights")
 
 
 def stream_fact_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -131,4 +130,4 @@ def stream_fact_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
     airports = wh.materialize(w.dim_airport, "core.dim_airport")
     aircraft = wh.materialize(w.dim_aircraft_keys.select("Aircraft_SK", "Tail_Number"), "core.dim_aircraft_keys")
     return load_fact_deliveries(spark, source_dir, f"{run}/core/fact_flights", f"{run}/_checkpoints/fact_flights",
-                                airports, aircraft, files_per_batch=JOB_FILES_PER_BATCH)
+                                airports, aircraft)

@@ -16,6 +16,7 @@ from tarmac.operators.dimensional import ordinal
 from tarmac.plans import jobs
 from tarmac.plans.fact import FACT_COLUMNS
 from tarmac.plans.warehouse import FlightWarehouse
+from tarmac.sources.readers import normalize_raw
 from tarmac.sources.sinks import CommittedLoads, Warehouse
 from tarmac.streaming.deliveries import load_fact_deliveries, stage_deliveries
 
@@ -88,6 +89,21 @@ def test_committed_loads_survive_a_stop(spark):
     assert loads.read().count() == 110
 
 
+def test_a_table_made_elsewhere_is_left_alone(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS core")
+    spark.range(3).write.option("path", tempfile.mkdtemp(prefix="run-own-") + "/t").saveAsTable("core.made_elsewhere")
+    stored = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-")).materialize(spark.range(5), "core.made_elsewhere")
+    assert stored.count() == 5 and spark.table("core.made_elsewhere").count() == 3
+    spark.sql("DROP TABLE core.made_elsewhere")
+
+
+@pytest.mark.parametrize("text", ["5d", " 5 ", "0x1p3", "Infinity", "five"])
+def test_text_that_is_no_number_fails_the_load(spark, text):
+    df = spark.createDataFrame([("7",), (None,), (text,)], "n string")
+    with pytest.raises(Exception, match="not a number"):
+        normalize_raw(df, {"n": "int"}).collect()
+
+
 def write_delivery_files(folder, deliveries):
     cols = list(FLIGHT_FIELDS) + list(EXTRA_FLIGHT_FIELDS)
     for i, (name, when, lines) in enumerate(deliveries):
@@ -111,13 +127,25 @@ def test_streamed_staging_equals_batch_and_survives_restarts(spark, full_source)
     assert normalized(spark_rows(streamed)) == normalized(spark_rows(batch))
 
 
-def test_streamed_fact_equals_replay(spark, full_source):
+def test_streams_read_a_table_of_part_files(spark, full_source):
+    folder, run = tempfile.mkdtemp(prefix="run-deliveries-"), tempfile.mkdtemp(prefix="run-stream-")
+    spark.read.parquet(f"{full_source}/flight_records.parquet").repartition(2).write.parquet(f"{folder}/flight_records.parquet")
+    streamed = stage_deliveries(spark, folder, f"{run}/stg", f"{run}/ckpt")
+    assert normalized(spark_rows(streamed)) == normalized(spark_rows(FlightWarehouse(spark, full_source).stg_flights))
+
+
+# The latest delivery first, and each delivery split into single records.
+SPLIT_AND_REVERSED = [(name, when, [line]) for name, when, lines in reversed(DELIVERIES) for line in lines]
+
+
+@pytest.mark.parametrize("deliveries, files_per_batch", [(DELIVERIES, 1), (SPLIT_AND_REVERSED, 4)])
+def test_streamed_fact_equals_replay(spark, full_source, deliveries, files_per_batch):
     folder = tempfile.mkdtemp(prefix="run-deliveries-")
     run = tempfile.mkdtemp(prefix="run-stream-")
-    write_delivery_files(folder, DELIVERIES)
+    write_delivery_files(folder, deliveries)
     w = FlightWarehouse(spark, full_source)
-    streamed = load_fact_deliveries(spark, folder, f"{run}/fact", f"{run}/ckpt", w.dim_airport, w.dim_aircraft_keys,
-                                    files_per_batch=1)
+    streamed = load_fact_deliveries(spark, folder, f"{run}/fact", f"{run}/ckpt", w.dim_airport.persist(),
+                                    w.dim_aircraft_keys.persist(), files_per_batch=files_per_batch)
     keys = [r[0] for r in streamed.select("Flight_Business_Key").collect()]
     assert keys.count(None) == 2
     replay = jobs.fact_flights_incremental_job(spark, full_source).where(F.col("Flight_Business_Key").isNotNull())
