@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.common import stored
-from tarmac.llm.words import mixed, text_bytes, text_shingles, word_hashes
+from tarmac.llm.words import mixed, split_shingles, text_bytes, text_shingles, word_hashes
 
 SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: How far below the threshold an estimate may lie: 3.7 of its standard deviations at 0.8.
 MARGIN = 0.25
 _BUCKET_BITS, _CHUNK = 18, 1 << 12
-_DRAWS = 1 << 16
+_DRAWS, _PART = 1 << 16, 1 << 15
 _rng = np.random.default_rng(5)
 #: Pre-drawn random numbers of the sampling: r and c of a Gamma(2, 1) distribution, beta uniform.
 _R = _rng.gamma(2, 1, _DRAWS).astype(np.float32)
@@ -86,26 +86,42 @@ def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
     return float(common / max(u.sum() + v.sum() - common, 1e-9))
 
 
-def _samples(shingles: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """The weighted samples of one text."""
-    found, weight = weighted(shingles, idf)
+def _samples(sets: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The weighted samples of some sets of shingles and weights, none of them empty: a row for each set.
+
+    The high half of ``drawn`` orders a set's shingles, the low half tells shingle and weight step apart.
+    """
+    found, weight = (np.concatenate(x) for x in zip(*sets))
+    first = np.cumsum([0, *(len(f) for f, _ in sets[:-1])])
     log_w = np.log(weight).astype(np.float32)
-    samples = np.empty(len(_FACTORS), np.uint64)
+    samples = np.empty((len(sets), len(_FACTORS)), np.uint32)
     for s, factor in enumerate(_FACTORS):
-        draw = (found * factor >> np.uint64(48)).astype(np.int64)
+        code = found * factor
+        draw = (code >> np.uint64(48)).astype(np.int64)
         r, beta = _R[draw], _BETA[draw]
         t = np.floor(log_w / r + beta)
-        best = np.argmin(_LOG_C[draw] - r * (t - beta + 1))
-        samples[s] = draw[best] << 20 ^ int(t[best]) + (1 << 19)
+        order = (_LOG_C[draw] - r * (t - beta + 1)).view(np.int32)
+        order ^= order >> 31 & 0x7FFFFFFF  # integers in the order of the floats
+        which = (code >> np.uint64(16)).astype(np.uint32) ^ t.astype(np.uint32) * np.uint32(0x9E3779B1)
+        drawn = order.astype(np.int64) << 32 | which
+        samples[:, s] = np.minimum.reduceat(drawn, first).astype(np.uint32)
     return samples
 
 
+def _text_samples(sets: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the sets that aren't empty, and their samples, drawn for some thousand shingles at a time."""
+    sizes = np.array([len(found) for found, _ in sets], np.int64)
+    full = np.flatnonzero(sizes)
+    parts = np.split(full, np.flatnonzero(np.diff(np.cumsum(sizes[full]) // _PART)) + 1)
+    return full, np.concatenate([np.zeros((0, len(_FACTORS)), np.uint32), *(_samples([sets[i] for i in p]) for p in parts if len(p))])
+
+
 def _keys(samples: np.ndarray) -> np.ndarray:
-    """Band keys of one text: a key for each band, and one for each pair of neighbouring bands."""
-    bands = np.arange(BANDS, dtype=np.uint64)
-    for column in samples.reshape(BANDS, ROWS).T:
+    """Band keys of each row of samples: a key for each band, and one for each pair of neighbouring bands."""
+    bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(samples), 1))
+    for column in np.moveaxis(samples.reshape(-1, BANDS, ROWS), 2, 0):
         bands = mixed(bands * np.uint64(0x2545F4914F6CDD1D) + column)
-    return np.concatenate([bands, mixed(bands * np.uint64(3) + np.roll(bands, 1))]).view(np.int64)
+    return np.hstack([bands, mixed(bands * np.uint64(3) + np.roll(bands, 1, axis=1))]).view(np.int64)
 
 
 def components(links: DataFrame, job: str) -> DataFrame:
@@ -145,12 +161,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             words, first = word_hashes(*text_bytes(b.column("text")))
-            prints, keys, samples = [], [], []
-            for (x, y), s in zip(zip(first, first[1:]), text_shingles(b.column("text"), SHINGLE)):
-                prints.append(blake2b(words[x:y].tobytes(), digest_size=16).digest())
-                drawn = _samples(s, idf) if len(s) else None
-                keys.append(None if drawn is None else _keys(drawn))
-                samples.append(None if drawn is None else mixed(drawn).astype(np.uint32).view(np.int32))
+            prints = [blake2b(words[x:y].tobytes(), digest_size=16).digest() for x, y in zip(first, first[1:])]
+            full, drawn = _text_samples([weighted(s, idf) for s in split_shingles(words, first, SHINGLE)])
+            keys, samples = [None] * len(prints), [None] * len(prints)
+            for i, k, s in zip(full, _keys(drawn), drawn.view(np.int32)):
+                keys[i], samples[i] = k, s
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(prints, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(samples, pa.list_(pa.int32()))],
                                              names=["doc_id", "print", "keys", "samples"])
 

@@ -99,9 +99,14 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def text_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
-    """The shingles of each text; one of fewer words has one shingle of all of them, or none without words."""
-    words, first = word_hashes(*text_bytes(texts))
+def split_shingles(words: np.ndarray, first: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The shingles of each text, from what ``word_hashes`` gave; a text of fewer words has one shingle
+    of all of them, or none without words."""
     every = shingles(words, size)
     for a, b in zip(first, first[1:]):
         yield every[a : b - size + 1] if b - a >= size else shingles(words[a:b], max(1, b - a))
+
+
+def text_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingles of each text of a column."""
+    return split_shingles(*word_hashes(*text_bytes(texts)), size)
