@@ -30,12 +30,18 @@ def keyed_deliveries(raw_with_delivery: DataFrame) -> DataFrame:
 
 
 def duplicate_flight_keys(raw_with_delivery: DataFrame) -> DataFrame:
-    """Business keys carried by two or more records: rows, distinct loaded versions, files."""
+    """Business keys carried by two or more records: rows, distinct loaded versions, files.
+
+    Equal records of a file become one row with a count first, so the distinct counts, which
+    multiply their input, work on few rows.
+    """
     k = keyed_deliveries(raw_with_delivery).where(F.col(FACT_KEY).isNotNull())
     return (
-        k.groupBy(FACT_KEY)
+        k.groupBy(FACT_KEY, "_version", "source_file")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(FACT_KEY)
         .agg(
-            F.count(F.lit(1)).alias("rows"),
+            F.sum("_n").alias("rows"),
             F.count_distinct("_version").alias("versions"),
             F.count_distinct("source_file").alias("files"),
         )
@@ -171,17 +177,14 @@ def weekday_mismatches(stg_flights: DataFrame) -> DataFrame:
 def raw_null_token_counts(records: DataFrame) -> DataFrame:
     """Which missing-value tokens (or NULLs) occur in each loaded flight column, and how often.
 
-    The 24 columns are unpivoted inside the scan, filtered to tokens and counted with a partial
-    aggregate; only token-valued cells reach the shuffle.
+    Each record's 24 cells are filtered to tokens before they become rows, and a partial aggregate
+    counts them ahead of the shuffle.
     """
-    cells = records.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("token")) for c in FLIGHT_COLUMNS
-        ])).alias("cell")
-    ).select("cell.*")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("token")) for c in FLIGHT_COLUMNS])
+    tokens = F.filter(cells, lambda cell: cell["token"].isNull() | cell["token"].isin(list(NA_TOKENS)))
     return (
-        cells.where(F.col("token").isNull() | F.col("token").isin(list(NA_TOKENS)))
-        .groupBy("column_name", "token")
+        records.select(F.explode(tokens).alias("cell"))
+        .groupBy("cell.column_name", "cell.token")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
 

@@ -30,6 +30,13 @@ def _stored(spark: SparkSession, source_dir: str, job: str) -> FlightWarehouse:
     return FlightWarehouse(spark, source_dir, store=_target(spark, job))
 
 
+def _reading(spark: SparkSession, source_dir: str, job: str) -> FlightWarehouse:
+    """The warehouse for a job that only reports: it keeps the small dimensions as files, registers
+    no table, and scans the flight columns that it needs instead of storing staged flights."""
+    store = Warehouse(spark, new_run_dir(spark, job), catalog=False)
+    return FlightWarehouse(spark, source_dir, store=store, store_staging=False)
+
+
 # ---------------------------------------------------------------- raw loads and seed
 
 def load_raw_flights_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,7 +166,7 @@ def fact_flights_incremental_job(spark: SparkSession, source_dir: str) -> DataFr
 def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The six dimensions and the initial fact, written once to a run folder and read back, so
     that the tests scan stored tables instead of recomputing the build for each test."""
-    w = _stored(spark, source_dir, "warehouse_checks")
+    w = _reading(spark, source_dir, "warehouse_checks")
     tables = w.dimensions(with_makers=False)
     tables[C.FACT] = w.store.materialize(w.fact_flights, f"core.{C.FACT}")
     return tables
@@ -187,7 +194,7 @@ def check_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _row_rule_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    w = _stored(spark, source_dir, name)
+    w = _reading(spark, source_dir, name)
     table = w.dim_aircraft_keys if C.ROW_RULES[name][0] == "dim_aircraft" else w.fact_flights
     return C.row_rule_violations(name, table)
 
@@ -279,34 +286,34 @@ def maker_mapping_stats_job(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def ontime_by_airline_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "ontime_by_airline_month")
+    w = _reading(spark, source_dir, "ontime_by_airline_month")
     return REP.ontime_by_airline_month(w.fact_flights, w.dim_airline)
 
 
 def delay_cause_totals_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return REP.delay_cause_totals(_stored(spark, source_dir, "delay_cause_totals").fact_flights)
+    return REP.delay_cause_totals(_reading(spark, source_dir, "delay_cause_totals").fact_flights)
 
 
 def cancellations_by_reason_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "cancellations_by_reason_month")
+    w = _reading(spark, source_dir, "cancellations_by_reason_month")
     return REP.cancellations_by_reason_month(w.fact_flights, w.dim_cancellation_reason)
 
 
 def airport_departure_delays_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "airport_departure_delays")
+    w = _reading(spark, source_dir, "airport_departure_delays")
     return REP.airport_departure_delays(w.fact_flights, w.dim_airport)
 
 
 def route_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return REP.route_summary(_stored(spark, source_dir, "route_summary").fact_flights)
+    return REP.route_summary(_reading(spark, source_dir, "route_summary").fact_flights)
 
 
 def delay_by_time_of_day_season_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return REP.delay_by_time_of_day_season(_stored(spark, source_dir, "delay_by_time_of_day_season").fact_flights)
+    return REP.delay_by_time_of_day_season(_reading(spark, source_dir, "delay_by_time_of_day_season").fact_flights)
 
 
 def delay_by_aircraft_age_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "delay_by_aircraft_age")
+    w = _reading(spark, source_dir, "delay_by_aircraft_age")
     return REP.delay_by_aircraft_age(w.fact_flights, w.dim_aircraft_keys)
 
 
@@ -337,11 +344,11 @@ def hub_monthly_rank_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekend_vs_weekday_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return REP.weekend_vs_weekday(_stored(spark, source_dir, "weekend_vs_weekday").fact_flights)
+    return REP.weekend_vs_weekday(_reading(spark, source_dir, "weekend_vs_weekday").fact_flights)
 
 
 def carrier_type_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "carrier_type_summary")
+    w = _reading(spark, source_dir, "carrier_type_summary")
     return REP.carrier_type_summary(w.fact_flights, w.dim_airline)
 
 
@@ -364,12 +371,12 @@ def ignored_flight_corrections_job(spark: SparkSession, source_dir: str) -> Data
 
 
 def flights_unknown_aircraft_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "flights_unknown_aircraft")
+    w = _reading(spark, source_dir, "flights_unknown_aircraft")
     return A.flights_unknown_aircraft(w.stg_flights, w.dim_aircraft_keys)
 
 
 def unknown_airport_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "unknown_airport_codes")
+    w = _reading(spark, source_dir, "unknown_airport_codes")
     return A.unknown_airport_codes(w.stg_flights, w.dim_airport)
 
 
@@ -388,7 +395,7 @@ def repeated_registrations_job(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def faa_duplicate_tails_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _stored(spark, source_dir, "faa_duplicate_tails")
+    w = _reading(spark, source_dir, "faa_duplicate_tails")
     return A.faa_duplicate_tails(w.stg_aircraft_faa_tails, w.stg_flights, w.fact_flights)
 
 

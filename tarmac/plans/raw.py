@@ -19,6 +19,9 @@ FLIGHT_COLUMNS = {
 }
 NUMERIC_FLIGHT_COLUMNS = [c for c, t in FLIGHT_COLUMNS.items() if t != "string"]
 
+# Columns that spread the records of a small delivery evenly.
+SPREAD_BY = ("DAY", "FLIGHT_NUMBER", "SCHEDULED_DEPARTURE")
+
 AIRPORT_COLUMNS = {c: "string" for c in ("IATA_CODE", "AIRPORT", "CITY", "STATE", "COUNTRY")}
 
 FAA_COLUMNS = {
@@ -56,7 +59,7 @@ def load_raw_flights(spark: SparkSession, source_dir: str, with_delivery: bool =
 
     Records of a small, unsplittable delivery are spread over all cores before typing.
     """
-    records = balanced(read_flight_records(spark, source_dir, with_delivery))
+    records = balanced(read_flight_records(spark, source_dir, with_delivery), SPREAD_BY)
     return normalize_raw(records, FLIGHT_COLUMNS, keep=DELIVERY_COLUMNS if with_delivery else ())
 
 

@@ -22,11 +22,15 @@ _log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """Parquet tables under ``root``: ``<root>/<schema>/<table>``."""
+    """Parquet tables under ``root``: ``<root>/<schema>/<table>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``catalog`` off they are files only, for jobs that keep tables for their own use.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = True):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.catalog = catalog
 
     def path(self, name: str) -> str:
         schema, table = name.split(".", 1)
@@ -37,6 +41,8 @@ class Warehouse:
 
     def _register(self, name: str) -> None:
         """Make ``name`` a table over the written files; a table that others made keeps its name."""
+        if not self.catalog:
+            return
         schema, table = name.split(".", 1)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
         if self.spark.catalog.tableExists(f"`{schema}`.`{table}`"):

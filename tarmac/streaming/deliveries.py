@@ -43,7 +43,7 @@ def delivery_stream(spark: SparkSession, folder: str, glob: str = DELIVERY_GLOB,
 def _typed(batch: DataFrame) -> DataFrame:
     """A micro-batch's raw records with tokens nulled, spread over all cores when the batch
     came from fewer splits than that (a few small files)."""
-    return normalize_raw(balanced(batch), RAW.FLIGHT_COLUMNS, keep=RAW.DELIVERY_COLUMNS)
+    return normalize_raw(balanced(batch, RAW.SPREAD_BY), RAW.FLIGHT_COLUMNS, keep=RAW.DELIVERY_COLUMNS)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
