@@ -25,6 +25,8 @@ BANDS, ROWS = 12, 3
 MARGIN = 0.25
 _BUCKET_BITS, _CHUNK = 18, 1 << 12
 _DRAWS, _PART = 1 << 16, 1 << 15
+#: Texts of either side in a block of the comparison between classes.
+_FEW, _MANY = 256, 1024
 _rng = np.random.default_rng(5)
 #: Pre-drawn random numbers of the sampling: r and c of a Gamma(2, 1) distribution, beta uniform.
 _R = _rng.gamma(2, 1, _DRAWS).astype(np.float32)
@@ -131,7 +133,7 @@ def components(links: DataFrame, job: str) -> DataFrame:
     among smaller ones. Rounds grow with the logarithm of the longest chain. Links stay in Spark.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), job)
-    known = None
+    known = (0, None)  # the state of no links
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -145,6 +147,48 @@ def components(links: DataFrame, job: str) -> DataFrame:
         known = state
 
 
+def links_between(members: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
+    """``a, b``: classes of ``members (rep, root, family)`` that a pair of similar texts connects.
+
+    Each family's texts outside its largest class are compared with all its texts. They meet in blocks,
+    so that a task holds a bounded number of texts, and only links leave it, never pairs.
+    """
+    sizes = members.groupBy("family", "root").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("family").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("roots")).where("roots > 1")
+    blocks = lambda n, size: F.ceil(n / size).cast("int")
+    sizes = sizes.select("family", F.col("main.root").alias("main"), blocks(F.col("n") - F.col("main.n"), _FEW).alias("few"), blocks(F.col("n"), _MANY).alias("many"))
+    placed = members.join(sizes, "family").join(texts, "rep")
+    own = lambda count: F.pmod(F.xxhash64("rep"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = placed.where("root <> main").select("family", own("few").alias("x"), every("many").alias("y"), F.lit(True).alias("asks"), "root", "text")
+    right = placed.select("family", every("few").alias("x"), own("many").alias("y"), F.lit(False).alias("asks"), "root", "text")
+
+    def compare(block: pa.Table) -> pa.Table:
+        asks = block.column("asks").to_numpy()
+        roots = block.column("root").to_numpy()
+        sets = [weighted(s, idf) for s in text_shingles(block.column("text").combine_chunks(), SHINGLE)]
+        asking = np.flatnonzero(asks)
+        found = []
+        if len(asking):
+            total = np.array([sets[i][1].sum() for i in asking])
+            codes, weights = (np.concatenate([sets[i][part] for i in asking]) for part in (0, 1))
+            owner = np.repeat(np.arange(len(asking)), [len(sets[i][0]) for i in asking])
+            order = np.argsort(codes)
+            codes, weights, owner = codes[order], weights[order], owner[order]
+            for i in np.flatnonzero(~asks):
+                mine, weight = sets[i]
+                low, high = (np.searchsorted(codes, mine, side) for side in ("left", "right"))
+                times = high - low
+                at = np.repeat(low - np.cumsum(times) + times, times) + np.arange(times.sum())
+                common = np.bincount(owner[at], np.minimum(weights[at], np.repeat(weight, times)), len(asking))
+                alike = common >= threshold * (total + weight.sum() - common)
+                found += [(r, roots[i]) for r in np.unique(roots[asking[alike]]) if r != roots[i]]
+        a, b = zip(*set(found)) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return left.union(right).groupBy("family", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``doc_id`` and ``class_id`` of every row of ``docs``: the least id of its near-duplicate class.
 
@@ -152,9 +196,10 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     ``threshold``; a class is what links connect. Texts of equal words count once, whatever their
     number. A text without words, null or not, is a class of its own, and so is a row without a
     ``doc_id``, whose ``class_id`` is null. At a similarity of 0.8 the bands and the estimate before
-    the exact comparison miss less than 1 pair in 1,000. In a band each text is compared with the band's least document, in wide bands that
-    unrelated texts may share and again in narrow ones, so the number of pairs grows with the
-    number of texts even where thousands are alike.
+    the exact comparison miss less than 1 pair in 1,000. In a band each text is first compared with the
+    band's least document, in wide bands that unrelated texts may share and again in narrow ones, so the
+    number of pairs grows with the number of texts even where thousands are alike. Classes that such
+    candidates connect are then compared with each other, text by text.
     """
     idf = inverse_frequencies(docs)
 
@@ -192,6 +237,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     with_text = pairs.join(ids.withColumnRenamed("doc_id", "rep"), "rep").join(ids.select(F.col("doc_id").alias("head"), F.col("text").alias("head_text")), "head")
     links = with_text.select("rep", "head", "text", "head_text").mapInArrow(verify, "rep long, head long").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     roots = components(links, "near-links")
-    classes = first.select("print", "rep").join(roots, F.col("rep") == F.col("node"), "left").select("print", F.coalesce("root", "rep").alias("class_id"))
+    # Two texts may both differ from their band's least document and still be alike. Candidates, similar or
+    # not, join classes into families; within these, classes are compared with each other.
+    root_of = lambda name: roots.select(F.col("node").alias(name), F.col("root").alias(f"{name}_root"))
+    apart = pairs.join(root_of("rep"), "rep", "left").join(root_of("head"), "head", "left")
+    apart = apart.select(F.coalesce("rep_root", "rep").alias("a"), F.coalesce("head_root", "head").alias("b")).where("a <> b")
+    families = components(apart, "near-families").select(F.col("node").alias("root"), F.col("root").alias("family"))
+    classed = first.select("print", "rep").join(roots, F.col("rep") == F.col("node"), "left").select("print", "rep", F.coalesce("root", "rep").alias("root"))
+    texts = ids.withColumnRenamed("doc_id", "rep")
+    between = links_between(classed.join(families, "root").select("rep", "root", "family"), texts, idf, threshold)
+    joined = components(between, "near-class-links").select(F.col("node").alias("root"), F.col("root").alias("least"))
+    classes = classed.join(joined, "root", "left").select("print", F.coalesce("least", "root").alias("class_id"))
     alone = signed.where("doc_id is null or keys is null").select("doc_id", F.col("doc_id").alias("class_id"))
     return full.select("doc_id", "print").join(classes, "print").select("doc_id", "class_id").unionByName(alone)

@@ -8,12 +8,13 @@ import zlib
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import simple8b
 from tarmac.llm.decontamination import find_items
-from tarmac.llm.near_duplicates import components, near_duplicate_classes
+from tarmac.llm.near_duplicates import components, inverse_frequencies, near_duplicate_classes, similarity
 from tarmac.llm.packing import pack
 from tarmac.llm.quality_model import fit_quality
 from tarmac.llm.quality_rules import learn_rules, measured, rejected_by
@@ -21,6 +22,7 @@ from tarmac.llm.sharding import shard_by_bytes
 from tarmac.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import fit_toxicity
+from tarmac.llm.words import text_shingles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, size int"
@@ -83,6 +85,25 @@ def test_near_duplicates_join_copies_and_leave_others(docs):
     assert all(i == c for i, c in classes.items() if i not in (5, 7))
 
 
+def test_near_duplicates_lose_no_link_among_many_edited_copies(spark):
+    """Made-up copies of one text, so edited that about half of all pairs are just similar enough."""
+    rng, base, texts = random.Random(8), prose(50, 200).split(), []
+    for i in range(150):
+        words = list(base)
+        for place in rng.sample(range(200), rng.randint(1, 5)):
+            words[place] = f"edit{i}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf, sets = inverse_frequencies(docs), list(text_shingles(pa.array(texts), 5))
+    want = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if want[i] != want[j] and similarity(sets[i], sets[j], idf) >= 0.8:
+                low, high = sorted((want[i], want[j]))
+                want = [low if c == high else c for c in want]
+    assert dict(near_duplicate_classes(docs).collect()) == dict(enumerate(want)) and len(set(want)) > 1
+
+
 def test_components_follow_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(100, 50), (50, 70)], "a long, b long")
     roots = {r.node: r.root for r in components(links, "chain").collect()}
