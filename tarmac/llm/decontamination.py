@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.words import shingles, text_bytes, word_hashes
+from tarmac.llm.words import folded_bytes, shingles, word_hashes
 
 SHINGLE = 5
 RADIUS, _BLOCKS = 15, 16
@@ -49,7 +49,7 @@ class ItemIndex:
     """The benchmark items of one block, searchable inside a task."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
-        words, first = word_hashes(*text_bytes(pa.array(texts, pa.string())))
+        words, first = word_hashes(*folded_bytes(pa.array(texts, pa.string())))
         self.ids, self.words = ids, [words[a:b] for a, b in zip(first, first[1:])]
         keys, items, places = [], [], []
         for n, w in enumerate(self.words):
@@ -112,9 +112,9 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block:
 
     A document holds an item when the shingles of an item-sized window (five words; all words of a
     shorter item) reach a weighted Jaccard similarity of ``threshold`` with the item's. The best
-    window counts. Null texts and items, and those without words, match nothing. Whole texts are
-    searched. The items are a stated query set: the documents are read once for every ``block`` of
-    them, which bounds what each task holds.
+    window counts. Words are compared without regard to case. Null texts and items, and those
+    without words, match nothing. Whole texts are searched. The items are a stated query set: the
+    documents are read once for every ``block`` of them, which bounds what each task holds.
     """
     found = None
     numbered = items.select("item_id", "text").where("text is not null").distinct()
@@ -127,7 +127,7 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block:
         def search(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(ids, texts)
             for b in batches:
-                words, first = word_hashes(*text_bytes(b.column("text")))
+                words, first = word_hashes(*folded_bytes(b.column("text")))
                 every = shingles(words, SHINGLE)
                 hit = np.flatnonzero(index.seen[every >> np.uint64(64 - _FILTER_BITS)]) if len(every) else every
                 candidates = np.unique(np.searchsorted(first, hit, side="right") - 1) if not index.short else range(len(b))

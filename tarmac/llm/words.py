@@ -27,6 +27,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: ends[-1]], ends
 
 
+def folded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``text_bytes``, for texts without case: Unicode case folding makes "Straße" and "STRASSE"
+    equal. Bytes that aren't UTF-8 stay as they are, and so do the places of words."""
+    data, ends = text_bytes(texts)
+    folded = [data[a:b].tobytes().decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape") for a, b in zip(ends, ends[1:])]
+    return np.frombuffer(b"".join(folded), np.uint8), np.cumsum([0, *map(len, folded)], dtype=np.int64)
+
+
 @cache
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, modulo 2^64."""

@@ -116,6 +116,13 @@ def test_benchmark_items_are_found_in_place(spark, docs):
     assert found == {(8, 1), (9, 1), (10, 1), (3, 5)}
 
 
+def test_benchmark_items_are_found_in_any_case(spark):
+    item = f"Straße {prose(20, 10)} élève Ökonomie ὁδός {prose(21, 10)}"
+    texts = [(1, f"{prose(22, 30)} {item.upper()} {prose(23, 30)}"), (2, item.title()), (3, prose(24, 60))]
+    found = find_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == [(1, 7, 1.0, 30, 24), (2, 7, 1.0, 0, 24)]
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(3)
     for n in (0, 1, 1023, 1024, 1025, 9000):
