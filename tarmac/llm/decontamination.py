@@ -3,7 +3,8 @@
 The fingerprint of a run of words has, in each of 64 bits, the majority vote of its words' hashes,
 so that a few changed words flip few bits. Fingerprints are looked up in a multi-index: of 16
 blocks of 4 bits, two fingerprints that differ in at most 15 bits share at least one. Every item
-that the index returns within this radius is compared exactly.
+that the index returns within this radius is compared exactly. Edited copies can lie farther apart,
+so a window is also compared with the item that it was laid for, whatever their fingerprints.
 """
 
 from __future__ import annotations
@@ -72,9 +73,10 @@ class ItemIndex:
     def _blocks(prints: np.ndarray) -> np.ndarray:
         return np.stack([(prints >> np.uint64(4 * k) & np.uint64(15)).astype(np.int64) for k in range(_BLOCKS)])
 
-    def _windows(self, words: np.ndarray, every: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and lengths of windows to fingerprint: item-sized, laid so that a shared shingle
-        has its place in the item. A window that shares no shingle with any item can't be similar."""
+    def _windows(self, words: np.ndarray, every: np.ndarray, size: int) -> np.ndarray:
+        """Starts, ends and items of the windows to look at: item-sized, laid so that a shared shingle
+        has its place in the item or comes first. No other window is more similar: moved on to its next
+        shared shingle, or to the end of the text, it loses nothing."""
         at = np.flatnonzero(self.seen[every >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, every[at], side) for side in ("left", "right"))
         many = high - low
@@ -82,15 +84,17 @@ class ItemIndex:
         length = np.array([len(w) for w in self.words], np.int64)[self.items[entry]]
         fits = (length >= SHINGLE) if size == SHINGLE else (length == size)
         start = np.repeat(at, many) - self.places[entry]
-        found = np.unique(np.stack([np.maximum(start, 0), np.minimum(start + length, len(words))])[:, fits], axis=1)
-        return found[0], found[1]
+        stop = np.minimum(start + length, len(words))
+        first = np.minimum(np.repeat(at, many), np.maximum(len(words) - length, 0))
+        laid = [np.maximum(start, 0), stop, self.items[entry]], [first, np.minimum(first + length, len(words)), self.items[entry]]
+        return np.unique(np.concatenate([np.stack(x)[:, fits] for x in laid], axis=1), axis=1)
 
     def search(self, words: np.ndarray, every: np.ndarray, threshold: float) -> dict[int, tuple[float, int, int]]:
         """Best similarity, first word and length for each item found in a text's ``words``."""
         best: dict[int, tuple[float, int, int]] = {}
         for size in (SHINGLE, *self.short):
             runs = every if size == SHINGLE else shingles(words, size)
-            start, stop = self._windows(words, runs, size)
+            start, stop, item = self._windows(words, runs, size)
             if not len(start):
                 continue
             low = int(start.min())
@@ -99,6 +103,7 @@ class ItemIndex:
             for k, (p, a, b) in enumerate(zip(prints, start, stop)):
                 near = self.having[np.arange(_BLOCKS), blocks[:, k]].any(axis=0)
                 near &= np.bitwise_count(self.prints ^ p) <= RADIUS
+                near[item[k]] = True
                 for n in np.flatnonzero(near):
                     s = _alike(words[a:b], self.words[n]) if len(self.words[n]) else 0.0
                     if s >= threshold and s > best.get(n, (0.0,))[0]:

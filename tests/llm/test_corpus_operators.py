@@ -123,6 +123,16 @@ def test_benchmark_items_are_found_in_any_case(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 7, 1.0, 30, 24), (2, 7, 1.0, 0, 24)]
 
 
+def test_benchmark_items_are_found_up_to_the_threshold(spark):
+    """Made-up items, so edited that their best window is only just similar enough."""
+    items = [(i, prose(2000 + i, 50)) for i in range(300)] + [(300, prose(2300, 76))]
+    texts = [(i, f"{prose(3000 + i, 20)} {' '.join(text.split()[5:])} {prose(4000 + i, 20)}") for i, text in items[:300]]
+    words = items[300][1].split()
+    texts.append((300, " ".join([prose(30, 12), *words[2:38], prose(31, 3), *words[38:74], prose(32, 12)])))
+    found = find_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(301)}
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(3)
     for n in (0, 1, 1023, 1024, 1025, 9000):
