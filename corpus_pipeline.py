@@ -21,6 +21,25 @@ from tarmac.llm.substring_dedup import remove_repeated_bytes
 from tarmac.llm.toxicity import fit_toxicity
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number that no other row has, ``_row``, which rises with ``doc_id``.
+
+    Where every row has an id of its own, that is the number. Otherwise rows are counted in the order
+    of their ids, those without one last, and stored, so that a second read finds the same numbers.
+    """
+    own = F.col("doc_id").cast("long")
+    if docs.groupBy(own.alias("id")).count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn("_row", own)
+    # The random part spreads equal rows over tasks.
+    ordered = docs.orderBy(own.asc_nulls_last(), F.xxhash64("text"), F.rand(1))
+    return stored(ordered.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of ``numbered`` rows, with the row's number as their id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier scores below 0.5."""
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
@@ -28,9 +47,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each near-duplicate class; rows without an id stay."""
-    first = near_duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """The first document of each near-duplicate class."""
+    rows = numbered(docs)
+    first = near_duplicate_classes(_texts(rows)).where("doc_id = class_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,17 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     ``n_chars`` is brought up to date. A character that a cut would split goes as a whole.
     """
-    kept = remove_repeated_bytes(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("_kept"), F.lit(True).alias("_cut"))
+    rows = numbered(docs)
+    kept = remove_repeated_bytes(_texts(rows)).where("n_removed > 0").select(F.col("doc_id").alias("_row"), F.col("kept").alias("_kept"), F.lit(True).alias("_cut"))
     whole = F.udf(lambda raw: None if raw is None else bytes(raw).decode("utf-8", "ignore"), "string")
     text = F.when(F.col("_cut"), whole("_kept")).otherwise(F.col("text"))
-    joined = docs.join(kept, "doc_id", "left").withColumn("text", text).where("_cut is null or length(trim(text)) > 0")
+    joined = rows.join(kept, "_row", "left").withColumn("text", text).where("_cut is null or length(trim(text)) > 0")
     return joined.withColumn("n_chars", F.when(F.col("_cut"), F.char_length("text").cast("long")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_items(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = find_items(_texts(rows), read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(leaks, "_row", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
