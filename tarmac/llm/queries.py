@@ -14,6 +14,7 @@ from tarmac.llm.near_duplicates import near_duplicate_classes
 from tarmac.llm.packing import pack
 from tarmac.llm.quality_model import fit_quality
 from tarmac.llm.quality_rules import learn_rules, measured, rejected_by
+from tarmac.llm.ranked_search import search
 from tarmac.llm.sharding import shard_by_bytes
 from tarmac.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from tarmac.llm.token_files import read_token_files, write_token_files
@@ -92,3 +93,8 @@ def repeated_passages_by_words(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without 100-byte strings that start earlier."""
     return remove_repeated_bytes(read_table(spark, folder, "documents")).drop("kept")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every benchmark item."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), most=50)
