@@ -11,7 +11,7 @@ both sides. Once the query's last place scores more than every bound left, the r
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,9 +27,12 @@ _TERM_BYTE = np.array([b + 32 * (65 <= b < 91) if b > 127 or chr(b).isalnum() el
 #: Most postings and documents of a segment, give or take one batch.
 _POSTINGS, _DOCS = 1 << 19, 1 << 15
 #: Interval ends that one step of a search looks up at most.
-_STEP = 1 << 13
+_STEP = 1 << 11
+#: Most entries of a query's table of places in its posting lists.
+_RANKS = 1 << 22
 _NO_DOC = 2**63 - 1
-_LEVEL = np.frexp(np.arange(_DOCS * 4))[1] - 1
+#: Level of the sparse table for each length.
+_LEVEL = np.maximum(np.frexp(np.arange(_DOCS * 4))[1] - 1, 0)
 
 
 def term_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -94,45 +97,66 @@ def _document_frequencies(postings: DataFrame, terms: int) -> np.ndarray:
 
 
 class Segment:
-    """Posting lists of some documents, ordered by term and document, with their sparse tables."""
+    """Posting lists of some documents, ordered by term and document, with their sparse tables.
 
-    def __init__(self, ids: np.ndarray, doc: np.ndarray, term: np.ndarray, impact: np.ndarray):
-        order = np.argsort(ids, kind="stable")
+    Documents with the same most frequent term stand together, ordered by length. Their impacts are
+    alike, which keeps the bounds of intervals close to real scores.
+    """
+
+    def __init__(self, ids: np.ndarray, n: np.ndarray, doc: np.ndarray, term: np.ndarray, times: np.ndarray, impact: np.ndarray):
+        often = np.zeros(len(ids), np.int64)
+        np.maximum.at(often, doc, times << 32 | term)
+        order = np.lexsort((n, often & 0xFFFFFFFF))
         place = np.empty(len(ids), np.int64)
         place[order] = np.arange(len(ids))
-        key = term.astype(np.int64) << 32 | place[doc]
+        key = term << 32 | place[doc]
         order_of = np.argsort(key)
-        self.ids, self.key, self.impact = ids[order], key[order_of], np.append(impact[order_of], 0)
-        longest = int(np.bincount(term).max()) if len(term) else 1
+        key, self.impact, self.ids = key[order_of], np.append(impact[order_of], 0), ids[order]
+        self.key, self.doc, self.first = key, (key & 0xFFFFFFFF).astype(np.int32), np.searchsorted(key >> 32, np.arange(term.max() + 2))
         table = [np.arange(len(key), dtype=np.int32)]
-        while 2 << len(table) - 1 <= longest:
+        while 2 << len(table) - 1 <= np.diff(self.first).max():
             half = 1 << len(table) - 1
             a, b = table[-1], np.append(table[-1][half:], table[-1][-half:])
             table.append(np.where(self.impact[b] > self.impact[a], b, a))
         self.table = np.stack(table)
 
+    def _places(self, terms: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+        """A function that tells, for each of some documents, where it stands or would stand in the lists of ``terms``."""
+        size = len(self.ids) + 1
+        if len(terms) * size > _RANKS:
+            return lambda docs: np.searchsorted(self.key, (terms << 32) + docs[:, None])
+        held = np.zeros((size, len(terms)), np.int32)
+        for k, t in enumerate(terms):
+            held[self.doc[self.first[t] : self.first[t + 1]] + 1, k] = 1
+        held[0] = self.first[terms]
+        ranks = np.cumsum(held, axis=0, dtype=np.int32)
+        return lambda docs: ranks[docs]
+
     def peaks(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place and size of the greatest impact in each stretch ``low`` to ``high`` of a posting list."""
         size = high - low
-        level = _LEVEL[np.maximum(size, 1)]
+        level = _LEVEL[size]
         a, b = self.table[level, np.minimum(low, len(self.key) - 1)], self.table[level, np.maximum(high - (1 << level), 0)]
-        place = np.where(self.impact[b] > self.impact[a], b, a)
-        return place, np.where(size > 0, self.impact[place], 0)
+        x, y = self.impact[a], self.impact[b]
+        return np.where(y > x, b, a), np.where(size > 0, np.maximum(x, y), 0)
 
     def search(self, terms: np.ndarray, best: Best) -> None:
         """Put the documents that belong there into ``best``."""
-        head = terms.astype(np.int64) << 32
-        step = max(1, _STEP // len(terms))
+        terms = terms[terms < len(self.first) - 1]
+        if not len(terms):
+            return
+        places, step = self._places(terms), max(1, _STEP // len(terms))
 
-        def bounded(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        def bounded(low: np.ndarray, high: np.ndarray, from_: np.ndarray, to: np.ndarray) -> np.ndarray:
             """Rows of intervals: first and end document, bound and the document to score first."""
-            place, top = self.peaks(np.searchsorted(self.key, head + low[:, None]), np.searchsorted(self.key, head + high[:, None]))
+            place, top = self.peaks(from_, to)
             first = place[np.arange(len(low)), top.argmax(axis=1)]
-            return np.stack([low, high, top.sum(axis=1), self.key[first] & 0xFFFFFFFF])
+            return np.stack([low, high, top.sum(axis=1), self.doc[first]])
 
-        open_ = bounded(np.array([0]), np.array([len(self.ids)]))
+        ends = np.array([0]), np.array([len(self.ids)])
+        open_ = bounded(*ends, *map(places, ends))
         while True:
-            open_ = open_[:, best.takes(open_[2], self.ids[open_[0]])]
+            open_ = open_[:, open_[2] >= best.least]
             if not open_.shape[1]:
                 return
             if open_.shape[1] > step:
@@ -141,12 +165,11 @@ class Segment:
             else:
                 now, open_ = open_, open_[:, :0]
             low, high, _, doc = now
-            wanted = head + doc[:, None]
-            place = np.minimum(np.searchsorted(self.key, wanted), len(self.key) - 1)
-            best.add(np.where(self.key[place] == wanted, self.impact[place], 0).sum(axis=1), self.ids[doc])
-            low, high = np.concatenate([low, doc + 1]), np.concatenate([doc, high])
-            some = low < high
-            open_ = np.concatenate([open_, bounded(low[some], high[some])], axis=1)
+            at, after = places(doc), places(doc + 1)
+            best.add(np.where(after > at, self.impact[at], 0).sum(axis=1), self.ids[doc])
+            left, right = low < doc, doc + 1 < high
+            both = [np.concatenate(x) for x in ((low[left], doc[right] + 1), (doc[left], high[right]), (places(low[left]), after[right]), (at[left], places(high[right])))]
+            open_ = np.concatenate([open_, bounded(*both)], axis=1)
 
 
 class Best:
@@ -154,19 +177,16 @@ class Best:
 
     def __init__(self, most: int):
         self.most, self.scores, self.ids = most, np.zeros(0, np.int64), np.zeros(0, np.int64)
-
-    def takes(self, score: np.ndarray, doc_id: np.ndarray) -> np.ndarray:
-        """Whether documents with up to this score, and ids from this one on, could still get a place."""
-        if len(self.ids) < self.most:
-            return score > 0
-        return (score > self.scores[-1]) | (score == self.scores[-1]) & (doc_id < self.ids[-1])
+        self.least = 1  # what a document must score to get a place, if its id is small
 
     def add(self, score: np.ndarray, doc_id: np.ndarray) -> None:
-        good = self.takes(score, doc_id)
+        good = score >= self.least
         if good.any():
             scores, ids = np.append(self.scores, score[good]), np.append(self.ids, doc_id[good])
             order = np.lexsort((ids, -scores))[: self.most]
             self.scores, self.ids = scores[order], ids[order]
+            if len(order) == self.most:
+                self.least = int(self.scores[-1])
 
 
 def _segments(batches: Iterator[pa.RecordBatch], weight: np.ndarray, n_docs: int, n_terms: int) -> Iterator[Segment]:
@@ -182,7 +202,7 @@ def _segments(batches: Iterator[pa.RecordBatch], weight: np.ndarray, n_docs: int
             doc = np.repeat(np.arange(len(part)), [len(x) // 4 for x in lists])
             longer = 50 + 50 * n * n_docs // n_terms
             impact = weight[term] * (1_000_000_000 * times // (1000 * times + 20 * longer[doc]))
-            held.append((ids, doc + docs, term, impact))
+            held.append((ids, n, doc + docs, term, times, impact))
             size, docs = size + len(term), docs + len(part)
             if size >= _POSTINGS or docs >= _DOCS:
                 if size:
