@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import new_run_dir
 
+#: Bytes of text that a task works on at a time.
+PORTION = 4 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``, by Spark's own reader."""
@@ -39,3 +48,41 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
     share = min(1.0, most / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("_doc"), F.lit(1_000_000)) < int(share * 1_000_000))
     return docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "label")
+
+
+def portions(batch: pa.RecordBatch, most: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of about ``most`` bytes in its column ``text``; a longer text is a part of its own."""
+    sizes = np.array(pa.compute.binary_length(batch.column("text")).fill_null(0), np.int64)
+    if sizes.sum() <= most:
+        yield batch
+        return
+    number = (np.cumsum(sizes) - sizes) // most
+    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1), len(batch)]
+    for a, z in zip(cuts, cuts[1:]):
+        yield batch.take(pa.array(np.arange(a, z)))  # a copy, so that nothing refers to the whole batch
+
+
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def in_portions(task: Task) -> Task:
+    """``task``, which handles Arrow batches with a ``text`` one by one, fed with small ones.
+
+    Python workers outlive their tasks, and so does the memory that they once took. So the task
+    starts without tokenizers that others left behind, and hands free memory back when it ends.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tarmac.llm.tokens import encoder
+
+        encoder.cache_clear()
+        try:
+            yield from task(part for b in batches for part in portions(b))
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+            if trim:
+                trim(0)
+
+    return run

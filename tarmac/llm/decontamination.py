@@ -1,10 +1,9 @@
-"""Finding benchmark items in a corpus by SimHash fingerprints of item-sized windows.
+"""Finding benchmark items in a corpus by the shingles that both share.
 
-The fingerprint of a run of words has, in each of 64 bits, the majority vote of its words' hashes,
-so that a few changed words flip few bits. Fingerprints are looked up in a multi-index: of 16
-blocks of 4 bits, two fingerprints that differ in at most 15 bits share at least one. Every item
-that the index returns within this radius is compared exactly. Edited copies can lie farther apart,
-so a window is also compared with the item that it was laid for, whatever their fingerprints.
+The best place for an item in a text begins with a shingle of the item, or ends with one at the
+text's start: any other window can be moved or cut without losing a shared shingle. Counting the
+shared shingles of these windows bounds their similarity, so only those that can reach the threshold
+are compared exactly.
 """
 
 from __future__ import annotations
@@ -16,22 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import in_portions
 from tarmac.llm.words import folded_bytes, shingles, word_hashes
 
 SHINGLE = 5
-RADIUS, _BLOCKS = 15, 16
 _FILTER_BITS = 22
-_BIT = np.arange(64, dtype=np.uint64)
-
-
-def _votes(words: np.ndarray) -> np.ndarray:
-    """Running sum of the words' bits as votes of 1 and -1, with a zero row first."""
-    bits = (words[:, None] >> _BIT & np.uint64(1)).astype(np.int32) * 2 - 1
-    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
-
-
-def _fingerprints(votes: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    return ((votes[stop] > votes[start]).astype(np.uint64) << _BIT).sum(axis=1, dtype=np.uint64)
+#: Items that one index holds; a task searches several.
+_INDEXED = 1_000
 
 
 def _shingles_of(words: np.ndarray) -> np.ndarray:
@@ -47,79 +37,66 @@ def _alike(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """The benchmark items of one block, searchable inside a task."""
+    """Some benchmark items, searchable inside a task."""
 
     def __init__(self, ids: list[int], texts: list[str | None]):
         words, first = word_hashes(*folded_bytes(pa.array(texts, pa.string())))
-        self.ids, self.words = ids, [words[a:b] for a, b in zip(first, first[1:])]
-        keys, items, places = [], [], []
-        for n, w in enumerate(self.words):
-            s = _shingles_of(w) if len(w) else np.zeros(0, np.uint64)
-            keys.append(s)
-            items.append(np.full(len(s), n))
-            places.append(np.arange(len(s)))
-        keys, items, places = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (keys, items, places))
+        self.ids, self.words, self.length = ids, [words[a:b] for a, b in zip(first, first[1:])], np.diff(first)
+        sets = [np.unique(_shingles_of(w)) if len(w) else np.zeros(0, np.uint64) for w in self.words]
+        keys, items = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
         order = np.argsort(keys, kind="stable")
-        self.keys, self.items, self.places = keys[order].astype(np.uint64), items[order], places[order]
+        self.keys, self.items = keys[order], items[order]
         self.seen = np.zeros(1 << _FILTER_BITS, bool)
         self.seen[self.keys >> np.uint64(64 - _FILTER_BITS)] = True
-        self.short = sorted({len(w) for w in self.words if 0 < len(w) < SHINGLE})
-        self.prints = np.array([_fingerprints(_votes(w), np.array([0]), np.array([len(w)]))[0] for w in self.words], np.uint64)
-        # For every block and value, which items have it.
-        blocks = self._blocks(self.prints)
-        self.having = np.stack([blocks == v for v in range(16)], axis=1)
-
-    @staticmethod
-    def _blocks(prints: np.ndarray) -> np.ndarray:
-        return np.stack([(prints >> np.uint64(4 * k) & np.uint64(15)).astype(np.int64) for k in range(_BLOCKS)])
-
-    def _windows(self, words: np.ndarray, every: np.ndarray, size: int) -> np.ndarray:
-        """Starts, ends and items of the windows to look at: item-sized, laid so that a shared shingle
-        has its place in the item or comes first. No other window is more similar: moved on to its next
-        shared shingle, or to the end of the text, it loses nothing."""
+        self.short = sorted({int(n) for n in self.length if 0 < n < SHINGLE})
+
+    def _windows(self, every: np.ndarray, n_words: int, size: int, threshold: float) -> np.ndarray:
+        """Rows of item, start, end and bound of the windows worth comparing, the greatest bounds first.
+
+        ``every`` has the text's shingles of ``size`` words.
+        """
         at = np.flatnonzero(self.seen[every >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.keys, every[at], side) for side in ("left", "right"))
         many = high - low
-        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        length = np.array([len(w) for w in self.words], np.int64)[self.items[entry]]
-        fits = (length >= SHINGLE) if size == SHINGLE else (length == size)
-        start = np.repeat(at, many) - self.places[entry]
-        stop = np.minimum(start + length, len(words))
-        first = np.minimum(np.repeat(at, many), np.maximum(len(words) - length, 0))
-        laid = [np.maximum(start, 0), stop, self.items[entry]], [first, np.minimum(first + length, len(words)), self.items[entry]]
-        return np.unique(np.concatenate([np.stack(x)[:, fits] for x in laid], axis=1), axis=1)
+        item = self.items[np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())]
+        place = np.repeat(at, many)
+        fits = (self.length[item] >= SHINGLE) if size == SHINGLE else (self.length[item] == size)
+        item, place = item[fits], place[fits]
+        shared = np.sort(item << 32 | place)
+        head = place + size <= self.length[item]
+        start, stop = np.append(place, np.zeros(head.sum(), np.int64)), np.append(np.minimum(place + self.length[item], n_words), place[head] + size)
+        item = np.append(item, item[head])
+        own = self.length[item] - size + 1
+        common = np.searchsorted(shared, item << 32 | stop - size + 1) - np.searchsorted(shared, item << 32 | start)
+        common = np.minimum(common, own)
+        bound = common / (stop - start - size + 1 + own - common)
+        good = np.flatnonzero(bound >= threshold)
+        return np.stack([item, start, stop, bound])[:, good[np.lexsort((start[good], -bound[good]))]]
 
     def search(self, words: np.ndarray, every: np.ndarray, threshold: float) -> dict[int, tuple[float, int, int]]:
         """Best similarity, first word and length for each item found in a text's ``words``."""
         best: dict[int, tuple[float, int, int]] = {}
         for size in (SHINGLE, *self.short):
             runs = every if size == SHINGLE else shingles(words, size)
-            start, stop, item = self._windows(words, runs, size)
-            if not len(start):
-                continue
-            low = int(start.min())
-            prints = _fingerprints(_votes(words[low : int(stop.max())]), start - low, stop - low)
-            blocks = self._blocks(prints)
-            for k, (p, a, b) in enumerate(zip(prints, start, stop)):
-                near = self.having[np.arange(_BLOCKS), blocks[:, k]].any(axis=0)
-                near &= np.bitwise_count(self.prints ^ p) <= RADIUS
-                near[item[k]] = True
-                for n in np.flatnonzero(near):
-                    s = _alike(words[a:b], self.words[n]) if len(self.words[n]) else 0.0
+            for n, a, b, bound in self._windows(runs, len(words), size, threshold).T:
+                n, a, b = int(n), int(a), int(b)
+                if bound > best.get(n, (0.0,))[0]:
+                    s = _alike(words[a:b], self.words[n])
                     if s >= threshold and s > best.get(n, (0.0,))[0]:
-                        best[n] = (s, int(a), int(b - a))
+                        best[n] = (s, a, b - a)
         return best
 
 
-def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block: int = 5_000) -> DataFrame:
+def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block: int = 20_000) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id, item_id, similarity,
     first_word, n_words``.
 
     A document holds an item when the shingles of an item-sized window (five words; all words of a
-    shorter item) reach a weighted Jaccard similarity of ``threshold`` with the item's. The best
-    window counts. Words are compared without regard to case. Null texts and items, and those
-    without words, match nothing. Whole texts are searched. The items are a stated query set: the
-    documents are read once for every ``block`` of them, which bounds what each task holds.
+    shorter item) reach a weighted Jaccard similarity of ``threshold`` with the item's. At the text's
+    start and end the window may be shorter. The best window counts. Words are compared without regard
+    to case. Null texts and items, and those without words, match nothing; different items that share an
+    id, and documents that do, have a row each. Whole texts are searched. The items are a stated query
+    set: the documents are read once for every ``block`` of them, which bounds what each task holds.
     """
     found = None
     numbered = items.select("item_id", "text").where("text is not null").distinct()
@@ -127,23 +104,24 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.8, block:
     parts = max(1, -(-total // block))
     for part in range(parts):
         rows = numbered.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()  # a block
-        ids, texts = [r.item_id for r in rows], [r.text for r in rows]
 
-        def search(batches: Iterator[pa.RecordBatch], ids=ids, texts=texts) -> Iterator[pa.RecordBatch]:
-            index = ItemIndex(ids, texts)
+        def search(batches: Iterator[pa.RecordBatch], rows=rows) -> Iterator[pa.RecordBatch]:
+            groups = (rows[low : low + _INDEXED] for low in range(0, len(rows), _INDEXED))
+            indexes = [ItemIndex([r.item_id for r in g], [r.text for r in g]) for g in groups]
             for b in batches:
                 words, first = word_hashes(*folded_bytes(b.column("text")))
                 every = shingles(words, SHINGLE)
-                hit = np.flatnonzero(index.seen[every >> np.uint64(64 - _FILTER_BITS)]) if len(every) else every
-                candidates = np.unique(np.searchsorted(first, hit, side="right") - 1) if not index.short else range(len(b))
                 out = []
-                for n in candidates:
-                    a, z = first[n], first[n + 1]
-                    best = index.search(words[a:z], every[a : max(a, z - SHINGLE + 1)], threshold)
-                    out += [(b.column("doc_id")[int(n)].as_py(), ids[i], *v) for i, v in best.items()]
+                for index in indexes:
+                    hit = np.flatnonzero(index.seen[every >> np.uint64(64 - _FILTER_BITS)])
+                    candidates = range(len(b)) if index.short else np.unique(np.searchsorted(first, hit, side="right") - 1)
+                    for n in candidates:
+                        a, z = first[n], first[n + 1]
+                        best = index.search(words[a:z], every[a : max(a, z - SHINGLE + 1)], threshold)
+                        out += [(b.column("doc_id")[int(n)].as_py(), index.ids[i], *v) for i, v in best.items()]
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()))], names=["doc_id", "item_id", "similarity", "first_word", "n_words"])
 
-        here = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(search, "doc_id long, item_id long, similarity double, first_word int, n_words int")
+        here = docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(in_portions(search), "doc_id long, item_id long, similarity double, first_word int, n_words int")
         found = here if found is None else found.unionByName(here)
     return found

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored
+from tarmac.llm.common import in_portions, stored
 from tarmac.llm.words import mixed, split_shingles, text_bytes, text_shingles, word_hashes
 
 SHINGLE = 5
@@ -66,7 +66,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pylist([{"chunk": k, "texts": texts[k], "counts": v.tobytes()} for k, v in sums.items()], schema=pa.schema([("chunk", pa.int32()), ("texts", pa.int64()), ("counts", pa.binary())]))
 
     schema = "chunk int, texts long, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).collect()  # fixed size
+    rows = docs.select("text").mapInArrow(in_portions(count), schema).repartition("chunk").mapInArrow(add, schema).collect()  # fixed size
     found = np.zeros((1 << _BUCKET_BITS) // _CHUNK * _CHUNK).reshape(-1, _CHUNK)
     for r in rows:
         found[r.chunk] = np.frombuffer(r.counts, np.int64)
@@ -195,7 +195,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     Two texts are linked when the weighted Jaccard similarity of their five-word shingles reaches
     ``threshold``; a class is what links connect. Texts of equal words count once, whatever their
     number. A text without words, null or not, is a class of its own, and so is a row without a
-    ``doc_id``, whose ``class_id`` is null. At a similarity of 0.8 the bands and the estimate before
+    ``doc_id``, whose ``class_id`` is null. Rows that share an id are one document: its class takes in what is near any
+    of its texts. At a similarity of 0.8 the bands and the estimate before
     the exact comparison miss less than 1 pair in 1,000. In a band each text is first compared with the
     band's least document, in wide bands that unrelated texts may share and again in narrow ones, so the
     number of pairs grows with the number of texts even where thousands are alike. Classes that such
@@ -215,7 +216,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                                              names=["doc_id", "print", "keys", "samples"])
 
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = stored(ids.mapInArrow(sign, "doc_id long, print binary, keys array<long>, samples array<int>"), "near-signatures")
+    signed = stored(ids.mapInArrow(in_portions(sign), "doc_id long, print binary, keys array<long>, samples array<int>"), "near-signatures")
     full = signed.where("doc_id is not null and keys is not null")
     first = full.groupBy("print").agg(F.min(F.struct("doc_id", "keys", "samples")).alias("f")).select("print", F.col("f.doc_id").alias("rep"), "f.keys", "f.samples")
     first = stored(first, "near-representatives")
@@ -235,7 +236,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
             yield b.select(["rep", "head"]).filter(alike)
 
     with_text = pairs.join(ids.withColumnRenamed("doc_id", "rep"), "rep").join(ids.select(F.col("doc_id").alias("head"), F.col("text").alias("head_text")), "head")
-    links = with_text.select("rep", "head", "text", "head_text").mapInArrow(verify, "rep long, head long").select(F.col("rep").alias("a"), F.col("head").alias("b"))
+    links = with_text.select("rep", "head", "text", "head_text").mapInArrow(in_portions(verify), "rep long, head long").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     roots = components(links, "near-links")
     # Two texts may both differ from their band's least document and still be alike. Candidates, similar or
     # not, join classes into families; within these, classes are compared with each other.

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import stored
+from tarmac.llm.common import in_portions, stored
 from tarmac.llm.words import byte_codes, mixed, prefix_sums, span_hash, text_bytes, word_hashes
 
 #: Stands for a missing ``doc_id``; such rows count as the first document.
@@ -193,7 +193,7 @@ def repeated_windows(docs: DataFrame, w: Windows) -> DataFrame:
             yield _asked(b.column("doc").to_numpy()[c.text], c.anchor, c.code)
 
     rows = "to long, code long, doc long, settled boolean"
-    facts = stored(_settle(docs.mapInArrow(ask, rows), shared=True), "repeat-contexts")
+    facts = stored(_settle(docs.mapInArrow(in_portions(ask), rows), shared=True), "repeat-contexts")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -203,7 +203,7 @@ def repeated_windows(docs: DataFrame, w: Windows) -> DataFrame:
             yield _asked(b.column("doc").to_numpy()[text], code, code)
 
     shared = facts.where(F.col("kind") == SHARED).groupBy("doc").agg(F.collect_list("code").alias("shared"))
-    singles = _settle(docs.join(shared, "doc").select("doc", "text", "shared").mapInArrow(extend, rows), shared=False)
+    singles = _settle(docs.join(shared, "doc").select("doc", "text", "shared").mapInArrow(in_portions(extend), rows), shared=False)
     singles = stored(singles.withColumn("kind", F.lit(WINDOW)), "repeat-windows")
     codes = lambda k, name: F.collect_list(F.when(F.col("kind") == k, F.col("code"))).alias(name)
     return facts.unionByName(singles).groupBy("doc").agg(codes(REPEATED, "repeated"), codes(SHARED, "shared"), codes(WINDOW, "windows"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.common import in_portions
 from tarmac.llm.repeats import NO_DOC, Windows, covered, repeat_starts, repeated_windows
 
 
@@ -44,7 +45,7 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, prefix: int = 5) ->
             yield pa.RecordBatch.from_arrays([b.column("doc"), pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(digest, pa.string()), pa.array(kept, pa.string())],
                                              names=["doc_id", "n_words", "n_removed", "kept_sha256", "kept"])
 
-    return _restored(_with_facts(docs, w).mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"))
+    return _restored(_with_facts(docs, w).mapInArrow(in_portions(cut), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"))
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, prefix: int = 24) -> DataFrame:
@@ -70,4 +71,4 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, prefix: int = 24)
             yield pa.RecordBatch.from_arrays([b.column("doc"), *(pa.array(x, pa.int64()) for x in (size, removed, spans)), pa.array(digest, pa.string()), pa.array(kept, pa.binary())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return _restored(_with_facts(docs, w).mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    return _restored(_with_facts(docs, w).mapInArrow(in_portions(cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

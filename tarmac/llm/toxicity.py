@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import held_out, labelled_sample, stored
+from tarmac.llm.common import held_out, in_portions, labelled_sample, stored
 
 SIZES = (4, 5, 6, 7)
 BITS = 20
@@ -87,7 +87,7 @@ class ToxicityModel:
                 yield b.append_column("toxicity", pa.array(1 / (1 + np.exp(-np.clip(sums, -50, 50)))))
 
         docs = docs.drop("toxicity")
-        return docs.mapInArrow(add, docs.select("*", F.lit(0.0).alias("toxicity")).schema)
+        return docs.mapInArrow(in_portions(add), docs.select("*", F.lit(0.0).alias("toxicity")).schema)
 
 
 def _logistic(rows: np.ndarray, cols: np.ndarray, values: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
@@ -136,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, feature
         for at in np.array_split(seen, 1 + len(seen) // 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[0][at]), pa.array(sums[1][at])], names=["hash", "clean", "toxic"])
 
-    shares = sample.mapInArrow(count, "hash long, clean long, toxic long").groupBy("hash").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
+    shares = sample.mapInArrow(in_portions(count), "hash long, clean long, toxic long").groupBy("hash").agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
     p, q = (F.col("t") + 1) / (toxic + 2), (F.col("c") + 1) / (clean + 2)
     # The likelihood ratio of "the n-gram tells the classes apart" against chance.
     share = (F.col("t") + F.col("c")) / (toxic + clean)
@@ -153,7 +153,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 20_000, feature
             held = np.split(feature.astype(np.uint16), np.searchsorted(text, np.arange(1, len(b))))
             yield pa.RecordBatch.from_arrays([b.column("label"), pa.array([x.tobytes() for x in held], pa.binary())], names=["label", "held"])
 
-    matrix = sample.mapInArrow(present, "label int, held binary").toPandas()
+    matrix = sample.mapInArrow(in_portions(present), "label int, held binary").toPandas()
     columns = [np.frombuffer(x, np.uint16) for x in matrix["held"]]
     rows = np.repeat(np.arange(len(columns)), [len(c) for c in columns])
     weights, bias = _logistic(rows, np.concatenate(columns).astype(np.int64), model.weights, matrix["label"].to_numpy(), penalty, steps)

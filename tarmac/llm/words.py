@@ -12,7 +12,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-_SLICE = 1 << 20
+_SLICE = 1 << 19
 _IS_WHITE = np.zeros(256, bool)
 _IS_WHITE[[9, 10, 11, 12, 13, 32]] = True
 _BASE = 0x5851F42D4C957F2D
@@ -57,13 +57,13 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
 
 def prefix_sums(symbols: np.ndarray) -> np.ndarray:
     """Polynomial hash of every prefix of 64-bit ``symbols``; see ``span_hash``."""
-    up, _ = _powers(1 << max(21, (len(symbols) + 1).bit_length()))
+    up, _ = _powers(1 << max(20, (len(symbols) + 1).bit_length()))
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[: len(symbols)])])
 
 
 def span_hash(sums: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Hash of each span of the symbols that ``sums`` was made from; equal spans hash alike anywhere."""
-    _, down = _powers(1 << max(21, len(sums).bit_length()))
+    _, down = _powers(1 << max(20, len(sums).bit_length()))
     return mixed((sums[stop] - sums[start]) * down[start] + (stop - start).astype(np.uint64))
 
 

@@ -4,7 +4,9 @@ on small rows that the tests invent: nulls, empty and long texts, copies and rep
 import os
 import random
 import re
+import time
 import zlib
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -13,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.llm import simple8b
-from tarmac.llm.decontamination import find_items
+from tarmac.llm.decontamination import ItemIndex, find_items
 from tarmac.llm.near_duplicates import components, inverse_frequencies, near_duplicate_classes, similarity
 from tarmac.llm.packing import pack
 from tarmac.llm.quality_model import fit_quality
@@ -22,7 +24,7 @@ from tarmac.llm.sharding import shard_by_bytes
 from tarmac.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.toxicity import fit_toxicity
-from tarmac.llm.words import text_shingles
+from tarmac.llm.words import shingles, text_bytes, text_shingles, word_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, size int"
@@ -133,6 +135,49 @@ def test_benchmark_items_are_found_up_to_the_threshold(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(301)}
 
 
+def _held(text, item, threshold=0.8):
+    """Greatest similarity over every window of the item's length, which may stick out of the text at both ends."""
+    words, item = text.casefold().split(), item.casefold().split()
+    size, best = min(5, len(item)), 0.0
+    own = Counter(tuple(item[k : k + size]) for k in range(len(item) - size + 1))
+    for a in range(-len(item), len(words)):
+        run = words[max(0, a) : a + len(item)]
+        here = Counter(tuple(run[k : k + size]) for k in range(len(run) - size + 1))
+        common = (here & own).total()
+        best = max(best, common / (here.total() + own.total() - common))
+    return best if best >= threshold else 0.0
+
+
+@pytest.mark.parametrize("block", [3, 1000])
+def test_benchmark_items_match_brute_force_over_all_windows(spark, block):
+    """Made-up items of many lengths, cut, edited and repeated in made-up texts; some share their opening."""
+    rng = random.Random(12)
+    opening = prose(60, 15)
+    items = [(i, " ".join([opening] * (i % 3 == 0) + [prose(5000 + i, rng.choice((1, 3, 5, 8, 30, 60)))])) for i in range(40)]
+    items += [(40, "na " * 30), (41, "na na na hey " * 8)]
+    texts = []
+    for i in range(150):
+        words = rng.choice(items)[1].split()
+        low = rng.choice((0, 0, 1, 4))
+        words = words[low : len(words) - rng.choice((0, 0, 2))]
+        for _ in range(rng.choice((0, 0, 1, 2))):
+            if words:
+                words[rng.randrange(len(words))] = "edit"
+        texts.append((i, " ".join([prose(6000 + i, rng.choice((0, 0, 20))), *words, prose(7000 + i, rng.choice((0, 0, 20)))])))
+    texts += [(150, "na " * 500), (151, opening)]
+    found = find_items(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"), block=block)
+    want = {(d, i): round(s, 9) for d, text in texts for i, item in items if (s := _held(text, item))}
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found.collect()} == want and len(want) > 80
+
+
+def test_a_common_opening_of_many_items_costs_little():
+    opening = prose(61, 15)
+    index = ItemIndex(list(range(4000)), [f"{opening} {prose(9000 + i, 40)}" for i in range(4000)])
+    words, first = word_hashes(*text_bytes(pa.array([f"{prose(62, 300)} {opening} {prose(63, 300)}"])))
+    start = time.process_time()
+    assert index.search(words, shingles(words, 5), 0.8) == {} and time.process_time() - start < 0.5
+
+
 def test_simple8b_round_trip():
     rng = np.random.default_rng(3)
     for n in (0, 1, 1023, 1024, 1025, 9000):
