@@ -48,12 +48,12 @@ def remove_repeated_words(docs: DataFrame, length: int = 13, prefix: int = 5) ->
     return _restored(_with_facts(docs, w).mapInArrow(in_portions(cut), "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"))
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 100, prefix: int = 24) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 100, prefix: int = 24, as_text: bool = False) -> DataFrame:
     """Every document without the bytes of ``length``-byte strings that start earlier, in a smaller
     ``doc_id`` or before in the same text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``.
 
     Strings are judged on the input; ``n_spans`` counts the maximal removed runs. ``kept`` is binary,
-    as a cut may fall inside a character. Nulls are treated as in ``remove_repeated_words``.
+    as a cut may fall inside a character; ``as_text`` leaves such characters out and gives a string. Nulls are treated as in ``remove_repeated_words``.
     """
     w = Windows(length, prefix, words=False)
 
@@ -66,9 +66,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, prefix: int = 24)
                 out, raw = gone[a:z], data[a:z]
                 kept = (raw[~out] if out.any() else raw).tobytes()
                 spans = int(out[:1].sum() + (out[1:] & ~out[:-1]).sum())
-                rows.append((int(z - a), int(out.sum()), spans, sha256(kept).hexdigest(), kept))
+                rows.append((int(z - a), int(out.sum()), spans, sha256(kept).hexdigest(), kept.decode("utf-8", "ignore") if as_text else kept))
             size, removed, spans, digest, kept = zip(*rows) if rows else ((), (), (), (), ())
-            yield pa.RecordBatch.from_arrays([b.column("doc"), *(pa.array(x, pa.int64()) for x in (size, removed, spans)), pa.array(digest, pa.string()), pa.array(kept, pa.binary())],
+            yield pa.RecordBatch.from_arrays([b.column("doc"), *(pa.array(x, pa.int64()) for x in (size, removed, spans)), pa.array(digest, pa.string()), pa.array(kept, pa.string() if as_text else pa.binary())],
                                              names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return _restored(_with_facts(docs, w).mapInArrow(in_portions(cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))
+    return _restored(_with_facts(docs, w).mapInArrow(in_portions(cut), f"doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept {'string' if as_text else 'binary'}"))
