@@ -63,8 +63,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     whole. Null and empty texts have nothing to cut and stay.
     """
     rows = numbered(docs)
-    whole = F.udf(lambda raw: None if raw is None else bytes(raw).decode("utf-8", "ignore"), "string")
-    cut = remove_repeated_bytes(_texts(rows)).where("n_removed > 0").select(F.col("doc_id").alias("row"), whole("kept").alias("kept"))
+    cut = remove_repeated_bytes(_texts(rows), as_text=True).where("n_removed > 0").select(F.col("doc_id").alias("row"), "kept")
     joined = rows.join(cut, "row", "left").where("kept is null or length(trim(kept)) > 0")
     fresh = {"text": F.col("kept"), "n_chars": F.char_length("kept").cast("long")}
     return joined.select(*(F.when(F.col("kept").isNotNull(), fresh[c]).otherwise(F.col("doc")[c]).alias(c) if c in fresh else F.col("doc")[c].alias(c) for c in docs.columns))
