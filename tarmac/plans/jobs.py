@@ -14,6 +14,7 @@ from tarmac.plans import audits as A
 from tarmac.plans import checks as C
 from tarmac.plans import raw as RAW
 from tarmac.plans import reports as REP
+from tarmac.plans.deliveries import load_new_files, merge_corrections
 from tarmac.plans.fact import FACT_COLUMNS, fact_flights, replay_file_loads
 from tarmac.plans.maker_mapping import maker_mapping_stats, resolve_makers
 from tarmac.plans.warehouse import FlightWarehouse
@@ -161,6 +162,17 @@ def fact_flights_incremental_job(spark: SparkSession, source_dir: str) -> DataFr
     return w.store.materialize(replay_file_loads(fact), "core.fact_flights")
 
 
+def daily_warehouse_loads_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Load the delivery files that the warehouse in ``target`` (a fresh folder by default) has not
+    logged yet; returns the log of what each file added."""
+    return load_new_files(spark, source_dir, target or new_run_dir(spark, "daily_warehouse_loads"))
+
+
+def merge_flight_corrections_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The fact with every flight as last delivered, merged into ``target`` (a fresh folder by default)."""
+    return merge_corrections(spark, source_dir, target or new_run_dir(spark, "merge_flight_corrections"))
+
+
 # ---------------------------------------------------------------- data tests
 
 def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

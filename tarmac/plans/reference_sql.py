@@ -399,6 +399,22 @@ SELECT Flight_Business_Key, count(*) AS rows,
        count(DISTINCT source_file) AS files
 FROM keyed WHERE Flight_Business_Key IS NOT NULL GROUP BY 1 HAVING count(*) >= 2""")
 
+DAILY_LOAD_LOG_SQL = _over("""
+, files AS (
+  SELECT row_number() OVER (ORDER BY min(received_at), source_file) AS load_no, source_file,
+         min(received_at) AS received_at, count(*) AS received_rows
+  FROM flight_records GROUP BY source_file)
+, keyed AS (
+  SELECT load_no, CAST(YEAR * 10000 + MONTH * 100 + DAY AS VARCHAR) || '_' || SCHEDULED_DEPARTURE % 10000 || '_'
+      || substring(trim(AIRLINE), 1, 2) || '_' || substring(CAST(FLIGHT_NUMBER AS VARCHAR), 1, 10) || '_'
+      || substring(trim(ORIGIN_AIRPORT), 1, 5) || '_' || substring(trim(DESTINATION_AIRPORT), 1, 5) AS k
+  FROM (""" + RAW_FLIGHTS_WITH_FILES_SQL + """) r JOIN files USING (source_file))
+, firsts AS (SELECT k, min(load_no) AS first_load FROM keyed WHERE k IS NOT NULL GROUP BY k)
+SELECT load_no, source_file, received_at, received_rows,
+       count(*) FILTER (WHERE first_load = load_no), count(*) FILTER (WHERE first_load < load_no), count(*) FILTER (WHERE k IS NULL),
+       (SELECT count(*) FROM firsts WHERE first_load <= f.load_no)
+FROM files f JOIN keyed USING (load_no) LEFT JOIN firsts USING (k) GROUP BY ALL""")
+
 FLIGHTS_UNKNOWN_AIRCRAFT_SQL = _over("""
 SELECT Tail_Number, count(*) AS flights, count(DISTINCT Airline_Code) AS airlines FROM stg_flights
 WHERE Tail_Number IS NOT NULL AND Tail_Number NOT IN (SELECT Tail_Number FROM dim_aircraft) GROUP BY 1""")
@@ -509,6 +525,7 @@ def reference_queries() -> dict[str, str]:
         "check_not_null_keys": NOT_NULL_VIOLATIONS_SQL,
         "check_accepted_values": ACCEPTED_VALUE_VIOLATIONS_SQL,
         "check_relationships": RELATIONSHIP_VIOLATIONS_SQL,
+        "daily_warehouse_loads": DAILY_LOAD_LOG_SQL,
         "duplicate_flight_keys": DUPLICATE_FLIGHT_KEYS_SQL,
         "flights_unknown_aircraft": FLIGHTS_UNKNOWN_AIRCRAFT_SQL,
         "unknown_airport_codes": UNKNOWN_AIRPORT_CODES_SQL,

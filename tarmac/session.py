@@ -56,6 +56,34 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path`` (empty if it does not exist)."""
+    p, fs = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 text file, without its line break; only the file's start is read."""
+    p, fs = _jvm_path(spark, path)
+    io = spark.sparkContext._jvm.java.io
+    reader = io.BufferedReader(io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine() or ""
+    finally:
+        reader.close()
+
+
+def write_whole(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears with all its text or not at all; an existing one is an error."""
+    draft = f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    write_marker(spark, draft, text)
+    p, fs = _jvm_path(spark, path)
+    if fs.exists(p) or not fs.rename(_jvm_path(spark, draft)[0], p):
+        raise FileExistsError(f"another run has written {path}")
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create (or replace) a small marker file; used to commit a load atomically."""
     p, fs = _jvm_path(spark, path)
