@@ -64,6 +64,14 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself if it is a file, else the files in it that hold data."""
+    p, fs = _jvm_path(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return [path]
+    return [f"{path.rstrip('/')}/{name}" for name in list_files(spark, path) if name[0] not in "._"]
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file, without its line break; only the file's start is read."""
     p, fs = _jvm_path(spark, path)

@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tarmac.session import data_files, first_line
+
+# How CSV files are read: quotes doubled, line breaks allowed inside them, damaged rows refused. An empty
+# field stands for a text that no file holds, and so becomes NULL; an empty text in quotes stays a text.
+CSV_READ = {"header": True, "escape": '"', "nullValue": "\0NULL\0", "emptyValue": "", "multiLine": True, "mode": "FAILFAST", "enforceSchema": True}
 
 # Texts that a CSV reader treats as a missing value (pandas' default NA list), in sorted order.
 NA_TOKENS = (
@@ -74,19 +83,29 @@ def normalize_raw(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str]
 
 
 def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the named columns of a headered CSV as text.
+    """Read the named columns of headered UTF-8 CSV files as text; ``path`` is a file or a folder of files.
 
-    Every field is read as a string (no inference); doubled quotes are unescaped. A column that
-    the header does not carry is an error.
+    Each file's columns are found by its own header, so their order may differ. Fields keep every
+    character: doubled quotes stand for one, and a line break inside quotes starts no new row. An empty
+    field is NULL unless it has quotes. A file without a named column is an error. A file can't be split where fields hold
+    line breaks, so large deliveries should come in many files.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return select_named(df, columns)
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in data_files(spark, path):  # one short read each, as for listing them
+        header = next(csv.reader([first_line(spark, file).removeprefix("\ufeff")]), [])
+        layouts.setdefault(tuple(header), []).append(file)
+    if not layouts:
+        raise FileNotFoundError(f"no CSV file in {path}")
+    parts = []
+    for header, files in layouts.items():
+        # Names are matched here, so a header may repeat names that nobody asks for.
+        schema = StructType([StructField(f"_{n}", StringType()) for n in range(len(header))])
+        missing = [c for c in columns if c not in header]
+        if missing:
+            raise ValueError(f"missing columns in {files[0]}: {missing}")
+        rows = spark.read.options(**CSV_READ).schema(schema).csv(files)
+        parts.append(rows.select(*[F.col(f"_{header.index(c)}").alias(c) for c in columns]))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def select_named(df: DataFrame, columns: Sequence[str]) -> DataFrame:

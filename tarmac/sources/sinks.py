@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.session import list_dirs, path_exists, read_marker, write_marker
+from tarmac.sources.readers import CSV_READ
 
 _COMMIT = "_COMMITTED"
 # Table property that marks tables registered here, the only ones a later run may replace.
 _MADE_BY = "tarmac.registered"
+# How CSV files are written: quotes doubled, spaces at both ends kept.
+CSV_WRITE = {"header": True, "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _log = logging.getLogger(__name__)
 
 
@@ -37,7 +40,8 @@ class Warehouse:
         return f"{self.root}/{schema}/{table}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        """Whether ``name`` was written to the end; what a stopped first load left behind doesn't count."""
+        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
 
     def _register(self, name: str) -> None:
         """Make ``name`` a table over the written files; a table that others made keeps its name."""
@@ -147,25 +151,17 @@ def load_id_for(*parts: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headered CSV without index; empty strings stay distinguishable from NULL."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    """Write headered CSV files without index; empty strings stay distinguishable from NULL.
+
+    Every text comes back unchanged from :func:`read_csv_seed` and
+    :func:`~tarmac.sources.readers.read_csv_columns`, with its spaces, quotes and line breaks.
+    """
+    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_csv_seed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a seed written by :func:`write_csv` with a declared schema."""
-    return (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .schema(schema)
-        .csv(path)
-    )
+    return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 
 def reuse_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema: str) -> DataFrame:
