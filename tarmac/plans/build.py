@@ -4,6 +4,7 @@ right after it is built; a failed test skips every table built from it."""
 from __future__ import annotations
 
 import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,3 +100,16 @@ def build_warehouse(spark: SparkSession, source_dir: str, target_root: str) -> B
     if failed:
         log.error("warehouse build failed %d tests: %s", len(failed), ", ".join(failed))
     return BuildResult(results.select("test_name", F.col("failures").cast("bigint")), failed, skipped)
+
+
+def main(arguments: list[str]) -> int:
+    """Build the warehouse from the command line: ``source_dir target_root``; 1 if any data test failed."""
+    source_dir, target_root = arguments
+    spark = SparkSession.builder.appName("tarmac warehouse build").getOrCreate()
+    result = build_warehouse(spark, source_dir, target_root)
+    result.results.orderBy("test_name").show(1000, truncate=False)
+    return 0 if result.succeeded else 1
+
+
+if __name__ == "__main__":
+    sys.exit(main(sys.argv[1:]))

@@ -2,7 +2,8 @@
 tables as Parquet -- and returns the job's result as a DataFrame.
 
 Jobs that write tables write them into a fresh warehouse folder under the session's shared
-``spark.checkpoint.dir`` and return the table as written.
+``spark.checkpoint.dir`` and return the table as written. Those with a ``target`` can extend a lasting
+warehouse there instead.
 """
 
 from __future__ import annotations
@@ -16,19 +17,20 @@ from tarmac.plans import raw as RAW
 from tarmac.plans import reports as REP
 from tarmac.plans.deliveries import load_new_files, merge_corrections
 from tarmac.plans.fact import FACT_COLUMNS, fact_flights, replay_file_loads
+from tarmac.plans.ground import staged_with_clocks, taxi_queue_congestion, turnaround_times
 from tarmac.plans.maker_mapping import maker_mapping_stats, resolve_makers
 from tarmac.plans.warehouse import FlightWarehouse
 from tarmac.session import new_run_dir
 from tarmac.sources.sinks import Warehouse
 
 
-def _target(spark: SparkSession, job: str) -> Warehouse:
-    return Warehouse(spark, new_run_dir(spark, job))
+def _target(spark: SparkSession, job: str, target: str | None = None) -> Warehouse:
+    return Warehouse(spark, target or new_run_dir(spark, job))
 
 
-def _stored(spark: SparkSession, source_dir: str, job: str) -> FlightWarehouse:
-    """The warehouse over ``source_dir`` with its dimensions kept in a fresh run folder."""
-    return FlightWarehouse(spark, source_dir, store=_target(spark, job))
+def _stored(spark: SparkSession, source_dir: str, job: str, target: str | None = None) -> FlightWarehouse:
+    """The warehouse over ``source_dir`` with its dimensions kept in ``target`` or a fresh run folder."""
+    return FlightWarehouse(spark, source_dir, store=_target(spark, job, target))
 
 
 def _reading(spark: SparkSession, source_dir: str, job: str) -> FlightWarehouse:
@@ -132,15 +134,11 @@ def dim_time_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- fact
 
-def fact_flights_initial_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """First fact load: writes ``stg.stg_flights``, ``core.dim_airport`` and the aircraft keys,
-    then creates ``core.fact_flights`` from them.
-
-    The aircraft lookup needs only tails and keys, which do not depend on canonical maker
-    names, so the maker mapping is not built here.
-    """
-    w = _stored(spark, source_dir, "fact_flights_initial")
-    fact = fact_flights(w.stg_flights, w.dim_airport, w.dim_aircraft_keys)
+def fact_flights_initial_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """First fact load: writes ``stg.stg_flights``, ``core.dim_airport`` and ``core.dim_aircraft``, then creates
+    ``core.fact_flights`` from them. Run again on the same ``target``, it appends only flights not stored yet."""
+    w = _stored(spark, source_dir, "fact_flights_initial", target)
+    fact = fact_flights(w.stg_flights, w.dim_airport, w.dim_aircraft)
     return w.store.append_new(fact, "core.fact_flights", "Flight_Business_Key")
 
 
@@ -245,13 +243,12 @@ def _resolution(spark: SparkSession, source_dir: str, upto: str = "mapping"):
     return resolve_makers(RAW.load_raw_aircraft_faa(spark, source_dir), RAW.load_raw_aircraft_db(spark, source_dir), upto=upto)
 
 
-def build_maker_mapping_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_maker_mapping_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build the maker mapping and save it as a headered CSV seed (reused when present)."""
     from tarmac.plans.maker_mapping import MAPPING_SCHEMA
     from tarmac.sources.sinks import reuse_or_build
 
-    target = _target(spark, "build_maker_mapping")
-    path = f"{target.root}/seeds/mfr_mapping"
+    path = f"{_target(spark, 'build_maker_mapping', target).root}/seeds/mfr_mapping"
     return reuse_or_build(spark, path, lambda: _resolution(spark, source_dir).mapping, MAPPING_SCHEMA).select(
         "MFR_RAW", F.coalesce(F.col("MFR_CLEAN"), F.lit("")).alias("MFR_CLEAN"))
 
@@ -347,6 +344,16 @@ def route_carrier_share_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.route_carrier_share(FlightWarehouse(spark, source_dir).stg_flights)
 
 
+def taxi_queue_congestion_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How taxi-out time at each airport varies with the number of aircraft already taxiing."""
+    return taxi_queue_congestion(FlightWarehouse(spark, source_dir).stg_flights)
+
+
+def turnaround_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled and actual ground time of aircraft between consecutive flights, per airport."""
+    return turnaround_times(staged_with_clocks(spark, source_dir))
+
+
 def top_delayed_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.top_delayed_routes(FlightWarehouse(spark, source_dir).stg_flights)
 
@@ -427,8 +434,12 @@ def flight_record_rejects_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- the whole job
 
-def build_warehouse_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the whole build into a fresh warehouse folder; one row per data test."""
+def build_warehouse_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Run the whole build into ``target`` or a fresh warehouse folder; one row per data test.
+
+    On a warehouse built before, the maker mapping is reused and the fact extended. Failed tests are
+    logged as errors; ``python -m tarmac.plans.build`` also ends with a failure status then.
+    """
     from tarmac.plans.build import build_warehouse
 
-    return build_warehouse(spark, source_dir, new_run_dir(spark, "build_warehouse")).results
+    return build_warehouse(spark, source_dir, target or new_run_dir(spark, "build_warehouse")).results

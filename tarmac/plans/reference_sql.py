@@ -492,6 +492,20 @@ FROM (
 WHERE prev_dest = Origin_Airport_Code
 GROUP BY Airline_Code, Year, Month""")
 
+# Real dates only: the text of a date that doesn't exist can't be cast.
+_MIDNIGHT = "try_cast(format('{:04d}-{:02d}-{:02d}', Year, Month, Day) AS DATE) - DATE '1970-01-01'"
+
+TAXI_QUEUE_CONGESTION_SQL = _over(f"""
+, departures AS (
+  SELECT DISTINCT Airline_Code, Flight_Number, Origin_Airport_Code AS o, Dest_Airport_Code, s, s + Departure_Delay AS p,
+         s + Departure_Delay + Taxi_Out AS t, Taxi_Out
+  FROM (SELECT *, ({_MIDNIGHT}) * 1440 + Scheduled_Hour * 60 + Scheduled_Minute AS s FROM stg_flights)
+  WHERE s + Departure_Delay + Taxi_Out IS NOT NULL AND Origin_Airport_Code IS NOT NULL AND Is_Cancelled IS NOT TRUE)
+, queues AS (
+  SELECT o, Taxi_Out, (SELECT count(*) FROM departures b WHERE b.o = a.o AND b.p <= a.p AND b.t > a.p)
+         - CASE WHEN t > p THEN 1 ELSE 0 END AS queue_length FROM departures a)
+SELECT o, queue_length, count(*), CAST(sum(Taxi_Out) AS DOUBLE) / count(*) FROM queues GROUP BY ALL""")
+
 ROUTE_CARRIER_SHARE_SQL = _over("""
 SELECT Origin_Airport_Code, Dest_Airport_Code, Year, Month, Airline_Code, flights, delayed,
        flights / sum(flights) OVER r AS flight_share,
@@ -516,6 +530,7 @@ def reference_queries() -> dict[str, str]:
         "tail_utilization": TAIL_UTILIZATION_SQL,
         "top_delayed_routes": TOP_DELAYED_ROUTES_SQL,
         "reactionary_delays": REACTIONARY_DELAYS_SQL,
+        "taxi_queue_congestion": TAXI_QUEUE_CONGESTION_SQL,
         "route_carrier_share": ROUTE_CARRIER_SHARE_SQL,
         "hub_monthly_rank": HUB_MONTHLY_RANK_SQL,
         "weekend_vs_weekday": WEEKEND_VS_WEEKDAY_SQL,
