@@ -15,9 +15,12 @@ from tarmac.plans import audits as A
 from tarmac.plans import checks as C
 from tarmac.plans import raw as RAW
 from tarmac.plans import reports as REP
+from tarmac.plans.airport_ids import recover_airport_codes, with_recovered_codes
 from tarmac.plans.deliveries import load_new_files, merge_corrections
 from tarmac.plans.fact import FACT_COLUMNS, fact_flights, replay_file_loads
+from tarmac.plans.forecast import forecast_arrival_delay, learn_arrival_delay
 from tarmac.plans.ground import staged_with_clocks, taxi_queue_congestion, turnaround_times
+from tarmac.plans.history import ontime_revisions, record_history, recorded_files
 from tarmac.plans.maker_mapping import maker_mapping_stats, resolve_makers
 from tarmac.plans.warehouse import FlightWarehouse
 from tarmac.session import new_run_dir
@@ -171,6 +174,28 @@ def merge_flight_corrections_job(spark: SparkSession, source_dir: str, target: s
     return merge_corrections(spark, source_dir, target or new_run_dir(spark, "merge_flight_corrections"))
 
 
+def recover_airport_codes_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which listed airport each five-digit airport id stands for."""
+    w = FlightWarehouse(spark, source_dir)
+    return recover_airport_codes(w.stg_flights, w.stg_airports)
+
+
+def repair_fact_airports_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Write ``core.fact_flights`` anew with five-digit airport ids replaced by the codes found for them.
+
+    The fact is built from the delivered flights, never from the stored fact, so a stopped repair can be run again.
+    """
+    w = _stored(spark, source_dir, "repair_fact_airports", target)
+    recovered = w.store.materialize(recover_airport_codes(w.stg_flights, w.stg_airports), "stg.recovered_airport_codes")
+    repaired = with_recovered_codes(w.stg_flights, recovered)
+    return w.store.materialize(fact_flights(repaired, w.dim_airport, w.dim_aircraft_keys), "core.fact_flights")
+
+
+def flight_version_history_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Every version of every flight, in a history kept in ``target`` (a fresh folder by default)."""
+    return record_history(spark, source_dir, target or new_run_dir(spark, "flight_version_history"))
+
+
 # ---------------------------------------------------------------- data tests
 
 def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -354,6 +379,20 @@ def turnaround_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return turnaround_times(staged_with_clocks(spark, source_dir))
 
 
+def ontime_revisions_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """How each month's on-time figures changed as late files and corrections came in."""
+    root = target or new_run_dir(spark, "ontime_revisions")
+    history = record_history(spark, source_dir, root)
+    return ontime_revisions(history, recorded_files(spark, root))
+
+
+def predict_arrival_delay_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learn from the flights of 2015 how late those of 2016 arrive; the model is saved in the run's folder."""
+    staged = FlightWarehouse(spark, source_dir).stg_flights
+    model = learn_arrival_delay(staged.where("Year = 2015"), f"{new_run_dir(spark, 'predict_arrival_delay')}/model")
+    return forecast_arrival_delay(staged.where("Year = 2016"), model)
+
+
 def top_delayed_routes_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return REP.top_delayed_routes(FlightWarehouse(spark, source_dir).stg_flights)
 

@@ -506,6 +506,20 @@ TAXI_QUEUE_CONGESTION_SQL = _over(f"""
          - CASE WHEN t > p THEN 1 ELSE 0 END AS queue_length FROM departures a)
 SELECT o, queue_length, count(*), CAST(sum(Taxi_Out) AS DOUBLE) / count(*) FROM queues GROUP BY ALL""")
 
+RECOVERED_AIRPORT_CODES_SQL = _over("""
+, slots AS (
+  SELECT DISTINCT 'o' AS side, Airline_Code AS a, Flight_Number AS f, Scheduled_Hour AS h, Scheduled_Minute AS m, Origin_Airport_Code AS code FROM stg_flights
+  UNION SELECT DISTINCT 'd', Airline_Code, Flight_Number, Scheduled_Hour, Scheduled_Minute, Dest_Airport_Code FROM stg_flights)
+, shared AS (
+  SELECT i.code AS id, c.code, count(*) AS n FROM slots i JOIN slots c USING (side, a, f, h, m)
+  WHERE regexp_full_match(i.code, '[0-9]{5}') AND c.code IN (SELECT IATA_Code FROM stg_airports) GROUP BY ALL)
+, best AS (SELECT id, first(code ORDER BY n DESC, code) AS code, max(n) AS n FROM shared GROUP BY id)
+SELECT f.id, b.code, coalesce(b.n, 0), coalesce((SELECT max(n) FROM shared s WHERE s.id = f.id AND s.code <> b.code), 0), f.flights
+FROM (SELECT id, count(*) AS flights
+      FROM (SELECT Origin_Airport_Code AS id FROM stg_flights
+            UNION ALL SELECT Dest_Airport_Code FROM stg_flights WHERE Dest_Airport_Code IS DISTINCT FROM Origin_Airport_Code)
+      WHERE regexp_full_match(id, '[0-9]{5}') GROUP BY id) f LEFT JOIN best b ON b.id = f.id""")
+
 ROUTE_CARRIER_SHARE_SQL = _over("""
 SELECT Origin_Airport_Code, Dest_Airport_Code, Year, Month, Airline_Code, flights, delayed,
        flights / sum(flights) OVER r AS flight_share,
@@ -531,6 +545,7 @@ def reference_queries() -> dict[str, str]:
         "top_delayed_routes": TOP_DELAYED_ROUTES_SQL,
         "reactionary_delays": REACTIONARY_DELAYS_SQL,
         "taxi_queue_congestion": TAXI_QUEUE_CONGESTION_SQL,
+        "recover_airport_codes": RECOVERED_AIRPORT_CODES_SQL,
         "route_carrier_share": ROUTE_CARRIER_SHARE_SQL,
         "hub_monthly_rank": HUB_MONTHLY_RANK_SQL,
         "weekend_vs_weekday": WEEKEND_VS_WEEKDAY_SQL,

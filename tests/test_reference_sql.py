@@ -22,7 +22,7 @@ ODD = ["load_raw_flights", "stg_flights", "dim_date", "dim_airline", "fact_fligh
        "check_unique_keys", "check_relationships", "duplicate_flight_keys", "faa_duplicate_tails",
        "weekday_mismatches", "raw_null_token_counts", "cancellations_by_reason_month", "top_delayed_routes",
        "hub_monthly_rank", "repeated_registrations", "unknown_airport_codes", "reactionary_delays",
-       "route_carrier_share"]
+       "route_carrier_share", "recover_airport_codes"]
 
 
 @pytest.fixture(scope="module")
