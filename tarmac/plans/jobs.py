@@ -16,6 +16,8 @@ from tarmac.plans import checks as C
 from tarmac.plans import raw as RAW
 from tarmac.plans import reports as REP
 from tarmac.plans.airport_ids import recover_airport_codes, with_recovered_codes
+from tarmac.plans.comparison import fair_airline_comparison
+from tarmac.plans.connections import missed_connections, staged_with_arrivals
 from tarmac.plans.deliveries import load_new_files, merge_corrections
 from tarmac.plans.fact import FACT_COLUMNS, fact_flights, replay_file_loads
 from tarmac.plans.forecast import forecast_arrival_delay, learn_arrival_delay
@@ -379,6 +381,16 @@ def turnaround_times_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return turnaround_times(staged_with_clocks(spark, source_dir))
 
 
+def missed_connections_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often passengers miss a connecting flight, per airport and scheduled layover."""
+    return missed_connections(staged_with_arrivals(spark, source_dir))
+
+
+def fair_airline_comparison_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean arrival delay per airline, as flown and adjusted for its airports, hours and months."""
+    return fair_airline_comparison(FlightWarehouse(spark, source_dir).stg_flights)
+
+
 def ontime_revisions_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """How each month's on-time figures changed as late files and corrections came in."""
     root = target or new_run_dir(spark, "ontime_revisions")
