@@ -23,6 +23,9 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: How far below the threshold an estimate may lie: 3.7 of its standard deviations at 0.8.
 MARGIN = 0.25
+#: Shingles in fewer than one of this many texts weigh most. Rarer ones aren't told apart, so weights
+#: don't change with the size of the corpus.
+RARE = 256
 _BUCKET_BITS, _CHUNK = 18, 1 << 12
 _DRAWS, _PART = 1 << 16, 1 << 15
 #: Texts of either side in a block of the comparison between classes.
@@ -44,7 +47,8 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     """Weight of each shingle bucket, from 1 for shingles that every text holds up to 2 for rare ones.
 
     All texts count. Shingles share a fixed number of buckets, so the table never grows; each
-    partition adds up its own counts before anything moves.
+    partition adds up its own counts before anything moves. With up to a thousand different shingles
+    a text, what rare ones add to a bucket stays below one in :data:`RARE` texts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +75,7 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     for r in rows:
         found[r.chunk] = np.frombuffer(r.counts, np.int64)
     texts = max([1, *(r.texts for r in rows)])
-    return (1 + np.log((texts + 1) / (found.ravel() + 1)) / np.log(texts + 1)).astype(np.float32)
+    return (1 + np.minimum(np.log((texts + 1) / (found.ravel() + 1)) / np.log(RARE), 1)).astype(np.float32)
 
 
 def weighted(shingles: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -272,3 +272,13 @@ def test_empty_table(spark):
                    shard_by_bytes(empty, 4), fit_toxicity(empty, labels).score(empty), fit_quality(empty, labels).score(empty)):
         assert result.count() == 0
     assert learn_rules(empty, labels) == []
+
+
+def test_weights_of_rare_shingles_do_not_depend_on_the_size_of_the_corpus(spark):
+    def weights(copies):
+        texts = spark.range(copies).selectExpr("concat('every text holds these words and then ', sha2(string(id), 256), ' alone') as text")
+        idf = inverse_frequencies(texts)
+        return idf.min(), idf.max()
+
+    (common, rare), (common_more, rare_more) = weights(600), weights(6000)
+    assert rare == rare_more == 2 and common == common_more == 1
