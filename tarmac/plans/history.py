@@ -14,7 +14,7 @@ from tarmac.session import new_run_dir
 from tarmac.sources.sinks import Warehouse
 from tarmac.sources.versions import VersionedTables
 
-FILES, STATES, HISTORY = "core.history_files", "core.flight_states", "core.flight_history"
+FILES, HISTORY = "core.history_files", "core.flight_history"
 MONTH = "flight_month"
 HISTORY_COLUMNS = (FACT_KEY, "version_no", "valid_from", "valid_to", *STG_FLIGHT_COLUMNS)
 
@@ -24,25 +24,33 @@ def flight_states(staged: DataFrame, files: DataFrame) -> DataFrame:
     side = sized_broadcast(files.select(F.col("source_file").alias("_file"), "received_at"))
     rows = staged.withColumn(FACT_KEY, flight_business_key()).where(F.col(FACT_KEY).isNotNull())
     rows = rows.join(side, F.col("source_file").eqNullSafe(F.col("_file")))
-    month = (F.col("Year") * 100 + F.col("Month")).alias(MONTH)
-    return rows.groupBy(month, FACT_KEY, "received_at", "source_file").agg(F.max(F.struct(*STG_FLIGHT_COLUMNS)).alias("state"))
+    # A flight has one day, so rows moved by day stay put until they are written, and few months share a task.
+    rows = rows.withColumn(MONTH, F.col("Year") * 100 + F.col("Month")).repartition(MONTH, "Day")
+    return rows.groupBy(MONTH, "Day", FACT_KEY, "received_at", "source_file").agg(F.max(F.struct(*STG_FLIGHT_COLUMNS)).alias("state"))
 
 
 def flight_versions(states: DataFrame) -> DataFrame:
-    """One row per version: a state that differs from the one delivered before it, and how long it was current."""
-    delivered = Window.partitionBy(MONTH, FACT_KEY).orderBy("received_at", "source_file")
+    """All states, in the same order; those that differ from the one delivered before them open a version and
+    have its number and the time at which it ended."""
+    flight = f"partition by {MONTH}, Day, {FACT_KEY} order by received_at, source_file"
+    delivered = Window.partitionBy(MONTH, "Day", FACT_KEY).orderBy("received_at", "source_file")
     before = F.lag("state").over(delivered)
-    opened = states.withColumn("opens", before.isNull() | ~before.eqNullSafe(F.col("state"))).where("opens")
-    return opened.select(
-        MONTH, FACT_KEY, F.row_number().over(delivered).cast("long").alias("version_no"), F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(delivered).alias("valid_to"), "state.*")
+    # A struct, so that a time that is missing still ends the version before it.
+    opened = states.withColumn("opened", F.when(before.isNull() | ~before.eqNullSafe(F.col("state")), F.struct("received_at")))
+    numbered = opened.withColumns({
+        "version_no": F.count("opened").over(delivered.rowsBetween(Window.unboundedPreceding, 0)),
+        "next": F.expr(f"lead(opened) ignore nulls over ({flight})")})
+    opens = F.col("opened").isNotNull()
+    return numbered.select(
+        MONTH, FACT_KEY, "received_at", "source_file", F.when(opens, F.col("version_no")).alias("version_no"),
+        F.when(opens, F.col("next.received_at")).alias("valid_to"), "state.*")
 
 
 def record_history(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
     """Add the delivery files that the history under ``root`` doesn't hold yet, and return the whole history.
 
     Files may come in any order and any number of runs. So that a late file can still end or split a
-    version, the state that each file gave is kept beside the versions. Only flight months with new
+    version, the table also keeps the states that opened none. Only flight months with new
     deliveries are read and rewritten, and all changes take effect together.
     """
     tables = VersionedTables(spark, root)
@@ -55,18 +63,22 @@ def record_history(spark: SparkSession, source_dir: str, root: str) -> DataFrame
     scratch = Warehouse(spark, new_run_dir(spark, "record_history"), catalog=False)
     files = scratch.materialize(files, "stg.new_files")
     if not files.isEmpty():
-        states = scratch.materialize(flight_states(stg_flights(raw, keep=("source_file",)), files), "stg.new_states")
-        months = [str(r[0]) for r in states.select(MONTH).distinct().collect()]
-        stored = tables.read(STATES, months)
+        states = flight_states(stg_flights(raw, keep=("source_file",)), files)
+        if tables.folders().get(HISTORY):
+            states = scratch.materialize(states, "stg.new_states")
+            stored = tables.read(HISTORY, [str(r[0]) for r in states.select(MONTH).distinct().collect()])
+            if stored is not None:
+                stored = stored.select(MONTH, "Day", FACT_KEY, "received_at", "source_file", F.struct(*STG_FLIGHT_COLUMNS).alias("state"))
+                states = states.unionByName(stored)
+            states = states.repartition(MONTH, "Day")
         with tables.change() as change:
             change.append(files, FILES)
-            change.append(states, STATES, by=MONTH)
-            change.replace(flight_versions(states if stored is None else states.unionByName(stored)), HISTORY, by=MONTH)
+            change.replace(flight_versions(states), HISTORY, by=MONTH, arranged=True)
     history = tables.read(HISTORY)
     if history is None:
         nothing = flight_states(stg_flights(raw, keep=("source_file",)), files).limit(0)
         history = flight_versions(nothing)
-    return history.select(*HISTORY_COLUMNS)
+    return history.where("version_no is not null").withColumnRenamed("received_at", "valid_from").select(*HISTORY_COLUMNS)
 
 
 def _utc_month(moment: Column) -> Column:

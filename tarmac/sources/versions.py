@@ -61,14 +61,14 @@ class Change:
         self.target = target
         self.tables = tables
 
-    def _write(self, df: DataFrame, name: str, by: str | None) -> Folders:
+    def _write(self, df: DataFrame, name: str, by: str | None, arranged: bool = False) -> Folders:
         load = f"load={uuid.uuid4().hex}"
         path = f"{self.target.root}/{name}/{load}"
         if by is None:
             df.write.parquet(path)
             return {"": [load]}
         # One part may hold most rows; rebalancing splits it over several tasks.
-        df.hint("rebalance", by).write.partitionBy(by).parquet(path)
+        (df if arranged else df.hint("rebalance", by)).write.partitionBy(by).parquet(path)
         return {d.split("=", 1)[1]: [f"{load}/{d}"] for d in list_dirs(self.target.spark, path) if d.startswith(f"{by}=")}
 
     def append(self, df: DataFrame, name: str, by: str | None = None) -> None:
@@ -77,8 +77,11 @@ class Change:
         for part, folders in self._write(df, name, by).items():
             table[part] = [*table.get(part, []), *folders]
 
-    def replace(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
-        """Put ``df`` in place of the table; with ``by``, only in place of the parts that it has rows of."""
-        new = self._write(df, name, by)
+    def replace(self, df: DataFrame, name: str, by: str | None = None, arranged: bool = False) -> DataFrame:
+        """Put ``df`` in place of the table; with ``by``, only in place of the parts that it has rows of.
+
+        ``arranged`` rows are written as they lie, for frames whose tasks hold few parts each.
+        """
+        new = self._write(df, name, by, arranged)
         self.tables[name] = new if by is None else {**self.tables.get(name, {}), **new}
         return self.target._open(name, new)

@@ -55,3 +55,9 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in sql ({sum((b - a).values())}): {only_b}"
+
+
+def moves(df):
+    """How often a frame's plan moves rows by a key between tasks; the spreading of small inputs doesn't count."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.count("hashpartitioning(") - plan.count("hashpartitioning(xxhash64(") + plan.count("RebalancePartitions")

@@ -8,10 +8,12 @@ from collections import defaultdict
 
 import pytest
 
-from compare import diff, normalized, spark_rows
+from compare import diff, moves, normalized, spark_rows
 from small_warehouse import FLIGHTS, flight_rows, with_field, write_tables
 from tarmac.plans import jobs
-from tarmac.plans.history import HISTORY, HISTORY_COLUMNS
+from tarmac.plans.history import HISTORY, HISTORY_COLUMNS, flight_states, flight_versions
+from tarmac.plans.raw import load_raw_flights
+from tarmac.plans.staging import stg_flights
 from tarmac.sources.versions import VersionedTables
 
 STATE = HISTORY_COLUMNS[4:]
@@ -53,8 +55,6 @@ def versions_of(staged):
 @pytest.fixture(scope="module")
 def expected(spark, deliveries):
     from tarmac.plans.fact import flight_business_key
-    from tarmac.plans.raw import load_raw_flights
-    from tarmac.plans.staging import stg_flights
 
     raw = load_raw_flights(spark, write_tables(spark, flights=deliveries), with_delivery=True)
     staged = stg_flights(raw, keep=("source_file", "received_at")).withColumn("Flight_Business_Key", flight_business_key())
@@ -99,3 +99,9 @@ def test_no_deliveries(spark):
     source = write_tables(spark, flights=[])
     assert jobs.flight_version_history_job(spark, source).columns == list(HISTORY_COLUMNS)
     assert jobs.ontime_revisions_job(spark, source).collect() == []
+
+
+def test_flights_are_moved_once_on_their_way_into_the_history(spark, deliveries):
+    raw = load_raw_flights(spark, write_tables(spark, flights=deliveries), with_delivery=True)
+    files = raw.select("source_file", "received_at").distinct().localCheckpoint()
+    assert moves(flight_versions(flight_states(stg_flights(raw, keep=("source_file",)), files))) == 1
