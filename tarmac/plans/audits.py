@@ -15,8 +15,13 @@ from tarmac.sources.readers import NA_TOKENS, NUMBER_PATTERN
 
 
 def loaded_version() -> Column:
-    """The 24 loaded columns of a flight record as one comparable value (NULLs compare equal)."""
-    return F.struct(*[F.col(c) for c in FLIGHT_COLUMNS])
+    """The MD5 of the 24 loaded columns of a flight record: short, and equal for equal versions (NULLs too).
+
+    Texts carry their length, so no two versions are written alike; adding 0 makes -0.0 equal to 0.0.
+    """
+    written = [F.concat(F.length(c), F.lit(":"), F.col(c)) if kind == "string" else (F.col(c) + F.lit(0).cast(kind)).cast("string")
+               for c, kind in FLIGHT_COLUMNS.items()]
+    return F.unhex(F.md5(F.concat_ws(";", *[F.coalesce(c, F.lit("-")) for c in written])))
 
 
 def keyed_deliveries(raw_with_delivery: DataFrame) -> DataFrame:
@@ -32,20 +37,21 @@ def keyed_deliveries(raw_with_delivery: DataFrame) -> DataFrame:
 def duplicate_flight_keys(raw_with_delivery: DataFrame) -> DataFrame:
     """Business keys carried by two or more records: rows, distinct loaded versions, files.
 
-    Equal records of a file become one row with a count first, so the distinct counts, which
-    multiply their input, work on few rows.
+    Equal records of a file become one row with a count first. Keys with a single record go before the
+    distinct counts, which multiply their input.
     """
     k = keyed_deliveries(raw_with_delivery).where(F.col(FACT_KEY).isNotNull())
     return (
         k.groupBy(FACT_KEY, "_version", "source_file")
         .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_rows", F.sum("_n").over(Window.partitionBy(FACT_KEY)))
+        .where(F.col("_rows") >= 2)
         .groupBy(FACT_KEY)
         .agg(
             F.sum("_n").alias("rows"),
             F.count_distinct("_version").alias("versions"),
             F.count_distinct("source_file").alias("files"),
         )
-        .where(F.col("rows") >= 2)
     )
 
 
@@ -54,13 +60,13 @@ def ignored_flight_corrections(raw_with_delivery: DataFrame) -> DataFrame:
     does not; append-only loading ignores these rows.
 
     Records are first collapsed to (key, version, file) with counts, so a key repeated many times
-    costs a handful of rows; the first file per key is a partial aggregate.
+    costs a handful of rows. These are moved once, by key, and both windows use that order.
     """
     k = keyed_deliveries(raw_with_delivery).where(F.col(FACT_KEY).isNotNull())
     order = delivery_order()
     per_file = k.groupBy(FACT_KEY, "_version", "source_file", "received_at").agg(F.count(F.lit(1)).alias("_n"))
-    first = per_file.groupBy(FACT_KEY).agg(F.min(order).alias("_first"))
-    tagged = per_file.join(first, FACT_KEY).withColumn("_in_first", order == F.col("_first"))
+    of_key = Window.partitionBy(FACT_KEY).orderBy("_version").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tagged = per_file.withColumn("_first", F.min(order).over(of_key)).withColumn("_in_first", order == F.col("_first"))
     w = Window.partitionBy(FACT_KEY, "_version")
     tagged = tagged.withColumn("_version_in_first", F.max(F.col("_in_first").cast("int")).over(w) == 1)
     return (
