@@ -14,13 +14,13 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 def balanced(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Spread a frame read from too few splits (a small unsplittable file) over all cores.
 
-    A large input already has at least as many splits as cores and is returned unchanged, so
-    this adds no shuffle at scale; a small one is hash-partitioned on ``by`` before heavy per-row
+    An input with splits for more than half of the cores is returned unchanged, as moving all its rows
+    would cost more than the idle cores; a small one is hash-partitioned on ``by`` before heavy per-row
     work. Only these columns are read besides those that a job needs. Hashing (unlike round-robin)
     puts every row in the same partition when a task is retried, without sorting the input first.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores, F.xxhash64(*by))
     return df
 

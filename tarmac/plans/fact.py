@@ -3,7 +3,7 @@ restartable loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.calendar import date_key, time_key
@@ -80,8 +80,8 @@ def delivery_order() -> Column:
 def first_deliveries(fact_with_files: DataFrame) -> DataFrame:
     """The rows with a business key that come from the first file holding that key."""
     keyed = fact_with_files.where(F.col(FACT_KEY).isNotNull())
-    first = keyed.groupBy(FACT_KEY).agg(F.min(delivery_order()).alias("_first"))
-    return keyed.join(first, FACT_KEY).where(delivery_order() == F.col("_first")).drop("_first")
+    first = F.min(delivery_order()).over(Window.partitionBy(FACT_KEY))
+    return keyed.withColumn("_first", first).where(delivery_order() == F.col("_first")).drop("_first")
 
 
 def replay_file_loads(fact_with_files: DataFrame) -> DataFrame:

@@ -14,13 +14,12 @@ not depend on how deliveries are grouped into batches.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.dimensional import balanced
 from tarmac.plans import raw as RAW
-from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, delivery_order, fact_flights, first_deliveries
+from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, delivery_order, fact_flights, first_deliveries, flight_business_key
 from tarmac.plans.staging import STG_FLIGHT_COLUMNS, stg_flights
 from tarmac.plans.warehouse import FlightWarehouse
 from tarmac.session import new_run_dir
@@ -85,33 +84,30 @@ def load_fact_deliveries(spark: SparkSession, folder: str, table_path: str, chec
         load_id = f"{epoch:012d}"
         if loads.is_committed(load_id):
             return
-        staged = stg_flights(_typed(batch), keep=RAW.DELIVERY_COLUMNS)
-        fact = fact_flights(staged, dim_airport, dim_aircraft, keep=RAW.DELIVERY_COLUMNS)
-        # The batch's fact rows feed four plans below; keep them instead of re-staging the files.
-        fact = fact.withColumn("fact_month", (F.col("Date_SK") / 100).cast("int")).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        try:
-            keyed = first_deliveries(fact)
-            earlier = [i for i in loads.committed() if i < load_id]
-            if earlier:
-                months = [r[0] for r in keyed.select("fact_month").distinct().collect()]
-                stored = (
-                    loads.read_loads(earlier)
-                    .where(F.col("fact_month").isin(months))
-                    .groupBy(FACT_KEY)
-                    .agg(F.min(delivery_order()).alias("_stored"))
-                )
-                unseen = F.col("_stored").isNull() | (delivery_order() <= F.col("_stored"))
-                keyed = keyed.join(stored, FACT_KEY, "left").where(unseen).drop("_stored")
-            out = keyed.unionByName(fact.where(F.col(FACT_KEY).isNull()))
-            # A delivery mostly holds one month; rebalancing splits it over several tasks.
-            out = out.select(*FACT_COLUMNS, *RAW.DELIVERY_COLUMNS, "fact_month").hint("rebalance", "fact_month")
-            loads.write(out, load_id, partition_by=("fact_month",))
-        finally:
-            fact.unpersist()
+        staged = stg_flights(_typed(batch), keep=RAW.DELIVERY_COLUMNS).withColumn(FACT_KEY, flight_business_key())
+        # Rows that an earlier file of the batch makes void go before the lookups add their long keys.
+        keyed = first_deliveries(staged)
+        earlier = [i for i in loads.committed() if i < load_id]
+        if earlier:
+            months = [r[0] for r in staged.select(F.col("Year") * 100 + F.col("Month")).distinct().collect()]
+            stored = (
+                loads.read_loads(earlier)
+                .where(F.col("fact_month").isin(months))
+                .groupBy(FACT_KEY)
+                .agg(F.min(delivery_order()).alias("_stored"))
+            )
+            unseen = F.col("_stored").isNull() | (delivery_order() <= F.col("_stored"))
+            keyed = keyed.join(stored, FACT_KEY, "left").where(unseen).drop("_stored")
+        rows = keyed.unionByName(staged.where(F.col(FACT_KEY).isNull()))
+        # A delivery mostly holds one month; rebalancing splits it over several tasks.
+        rows = rows.withColumn("fact_month", F.col("Year") * 100 + F.col("Month")).hint("rebalance", "fact_month")
+        fact = fact_flights(rows, dim_airport, dim_aircraft, keep=(*RAW.DELIVERY_COLUMNS, "fact_month"))
+        loads.write(fact, load_id, partition_by=("fact_month",))
 
     _run(delivery_stream(spark, folder, glob, files_per_batch), handle, checkpoint)
     rows = loads.read()
+    if len(loads.committed()) == 1:  # no other load can hold an earlier file of its keys
+        return rows.select(*FACT_COLUMNS)
     return first_deliveries(rows).unionByName(rows.where(F.col(FACT_KEY).isNull())).select(*FACT_COLUMNS)
 
 

@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from compare import normalized, spark_rows
+from compare import moves, normalized, spark_rows
 from small_warehouse import EXTRA_FLIGHT_FIELDS, FLIGHT_FIELDS, FLIGHTS, flight_rows, with_field, write_tables
-from tarmac.operators.dimensional import ordinal
+from tarmac.operators.dimensional import balanced, ordinal
 from tarmac.plans import jobs
-from tarmac.plans.fact import FACT_COLUMNS
+from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, first_deliveries
 from tarmac.plans.warehouse import FlightWarehouse
 from tarmac.sources.readers import normalize_raw
 from tarmac.sources.sinks import CommittedLoads, Warehouse
@@ -150,3 +150,15 @@ def test_streamed_fact_equals_replay(spark, full_source, deliveries, files_per_b
     assert keys.count(None) == 2
     replay = jobs.fact_flights_incremental_job(spark, full_source).where(F.col("Flight_Business_Key").isNotNull())
     assert normalized(spark_rows(streamed.where(F.col("Flight_Business_Key").isNotNull()))) == normalized(spark_rows(replay))
+
+
+def test_first_deliveries_are_found_in_one_move(spark):
+    rows = spark.createDataFrame([("k", 1, "b"), ("k", 1, "a"), ("k", 1, "a"), (None, 0, "a")], f"{FACT_KEY} string, received_at int, source_file string")
+    first = first_deliveries(rows)
+    assert moves(first) == 1 and [tuple(r) for r in first.collect()] == [("k", 1, "a")] * 2
+
+
+def test_only_inputs_with_few_splits_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert balanced(spark.range(0, 100, 1, cores // 2 + 1), ["id"]).rdd.getNumPartitions() == cores // 2 + 1
+    assert balanced(spark.range(0, 100, 1, 1), ["id"]).rdd.getNumPartitions() == cores
