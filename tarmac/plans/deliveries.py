@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.calendar import date_key
 from tarmac.operators.dimensional import sized_broadcast
 from tarmac.plans import raw as RAW
 from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, fact_flights, flight_business_key
@@ -21,7 +22,7 @@ from tarmac.sources.versions import VersionedTables
 
 FACT, LOAD_LOG, VERSIONS = "core.fact_flights", "core.load_log", "core.fact_flights_latest"
 LOG_COLUMNS = ("load_no", "source_file", "received_at", "received_rows", "appended_rows", "known_rows", "keyless_rows", "stored_keys")
-MONTH = "fact_month"
+MONTH, DAY = "fact_month", "flight_day"
 
 
 def _flight_month(date_key: Column) -> Column:
@@ -117,17 +118,24 @@ def merge_versions(tables: VersionedTables, fact: DataFrame) -> DataFrame:
     greatest, column by column. That choice is the same in any order and when repeated, so files may be
     merged late or twice. Rows without a key identify no flight and are left out. Only the months that
     ``fact`` brings are read and rewritten, and they are swapped in together.
+
+    A flight has one day, so rows are moved once, by day. Where ``fact`` has a column ``flight_day``, its
+    rows already lie that way.
     """
-    version = F.struct("received_at", "source_file", *FACT_COLUMNS)
-    latest = lambda df: df.groupBy(MONTH, FACT_KEY).agg(F.max("version").alias("version"))
+    if DAY not in fact.columns:
+        fact = fact.withColumn(DAY, F.col("Date_SK")).repartition(DAY)
+    version = F.struct("received_at", "source_file", *FACT_COLUMNS).alias("version")
+    latest = lambda df: df.groupBy(MONTH, DAY, FACT_KEY).agg(F.max("version").alias("version"))
     spark = fact.sparkSession
-    news = latest(fact.where(F.col(FACT_KEY).isNotNull()).select(_flight_month(F.col("Date_SK")), FACT_KEY, version.alias("version")))
-    news = Warehouse(spark, new_run_dir(spark, "merge_versions"), catalog=False).materialize(news, "stg.new_versions")
-    stored = tables.read(VERSIONS, _months(news))
-    if stored is not None:
-        news = latest(news.unionByName(stored.select(MONTH, FACT_KEY, version.alias("version"))))
+    news = latest(fact.where(F.col(FACT_KEY).isNotNull()).select(_flight_month(F.col("Date_SK")), DAY, FACT_KEY, version))
+    if tables.folders().get(VERSIONS):
+        news = Warehouse(spark, new_run_dir(spark, "merge_versions"), catalog=False).materialize(news, "stg.new_versions")
+        stored = tables.read(VERSIONS, _months(news))
+        if stored is not None:
+            news = news.unionByName(stored.select(MONTH, F.col("Date_SK").alias(DAY), FACT_KEY, version))
+        news = latest(news.repartition(DAY))
     with tables.change() as change:
-        change.replace(news.select("version.*", MONTH), VERSIONS, by=MONTH)
+        change.replace(news.select("version.*", MONTH), VERSIONS, by=MONTH, arranged=True)
     merged = tables.read(VERSIONS)
     return merged.select(*FACT_COLUMNS) if merged is not None else fact.select(*FACT_COLUMNS).limit(0)
 
@@ -137,5 +145,7 @@ def merge_corrections(spark: SparkSession, source_dir: str, root: str) -> DataFr
     store = Warehouse(spark, new_run_dir(spark, "merge_corrections"), catalog=False)
     w = FlightWarehouse(spark, source_dir, store=store, store_staging=False)
     staged = stg_flights(RAW.load_raw_flights(spark, source_dir, with_delivery=True), keep=RAW.DELIVERY_COLUMNS)
-    fact = fact_flights(staged, w.dim_airport, w.dim_aircraft_keys, keep=RAW.DELIVERY_COLUMNS)
+    # Moved before the lookups add their long keys.
+    staged = staged.withColumn(DAY, date_key(F.col("Year"), F.col("Month"), F.col("Day"))).where(F.col(DAY).isNotNull()).repartition(DAY)
+    fact = fact_flights(staged, w.dim_airport, w.dim_aircraft_keys, keep=(*RAW.DELIVERY_COLUMNS, DAY))
     return merge_versions(VersionedTables(spark, root), fact)

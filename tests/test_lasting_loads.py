@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import normalized, spark_rows
+from compare import moves, normalized, spark_rows
 from small_warehouse import FLIGHTS, flight_rows, with_field, write_tables
 from tarmac.plans import deliveries, jobs
 from tarmac.plans.deliveries import FACT, VERSIONS, load_new_files, merge_versions
@@ -14,7 +14,7 @@ from tarmac.plans.fact import FACT_COLUMNS, fact_flights
 from tarmac.plans.raw import load_raw_flights
 from tarmac.plans.staging import stg_flights
 from tarmac.plans.warehouse import FlightWarehouse
-from tarmac.sources.versions import VersionedTables
+from tarmac.sources.versions import Change, VersionedTables
 from test_loads import DELIVERIES, rows_until
 
 
@@ -97,3 +97,11 @@ def test_merges_in_any_order_keep_the_last_version(spark, versions):
     assert tables.folders()[VERSIONS].get("201504") == april  # an untouched month keeps its files
     merged = merge_versions(tables, fact)
     assert normalized(spark_rows(merged)) == want
+
+
+def test_a_first_merge_moves_flights_once(spark, monkeypatch):
+    written = []
+    replace = Change.replace
+    monkeypatch.setattr(Change, "replace", lambda self, df, *a, **b: written.append(moves(df)) or replace(self, df, *a, **b))
+    jobs.merge_flight_corrections_job(spark, write_tables(spark, flights=rows_until(len(DELIVERIES))))
+    assert written == [1]
