@@ -72,6 +72,12 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return [f"{path.rstrip('/')}/{name}" for name in list_files(spark, path) if name[0] not in "._"]
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """Bytes of a file."""
+    p, fs = _jvm_path(spark, path)
+    return fs.getFileStatus(p).getLen()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a UTF-8 text file, without its line break; only the file's start is read."""
     p, fs = _jvm_path(spark, path)

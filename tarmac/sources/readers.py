@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarmac.session import data_files, first_line
+from tarmac.session import data_files, file_size, first_line
 
 # How CSV files are read: quotes doubled, line breaks allowed inside them, damaged rows refused. An empty
 # field stands for a text that no file holds, and so becomes NULL; an empty text in quotes stays a text.
 CSV_READ = {"header": True, "escape": '"', "nullValue": "\0NULL\0", "emptyValue": "", "multiLine": True, "mode": "FAILFAST", "enforceSchema": True}
 
+# A CSV file above this size is searched for line breaks inside fields; without any, many tasks read it.
+LARGE_FILE_BYTES = 64 * 1024 * 1024
+
 # Texts that a CSV reader treats as a missing value (pandas' default NA list), in sorted order.
 NA_TOKENS = (
     "",
@@ -82,28 +85,37 @@ def normalize_raw(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str]
     return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 
+def _one_row_a_line(spark: SparkSession, file: str) -> bool:
+    """Whether each line of a CSV file is a row. A row that goes on in the next line leaves a quote open, and
+    so has an odd number of them. Lines of blanks may be rows, but a reader by lines would skip them."""
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
+    return spark.read.text(file).agg(F.count_if((quotes % 2 == 1) | line.rlike(r"^[\x00-\x20]+$"))).first()[0] == 0
+
+
 def read_csv_columns(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read the named columns of headered UTF-8 CSV files as text; ``path`` is a file or a folder of files.
 
     Each file's columns are found by its own header, so their order may differ. Fields keep every
     character: doubled quotes stand for one, and a line break inside quotes starts no new row. An empty
-    field is NULL unless it has quotes. A file without a named column is an error. A file can't be split where fields hold
-    line breaks, so large deliveries should come in many files.
+    field is NULL unless it has quotes. A file without a named column is an error. Large files are split over many
+    tasks, except those in which a field holds a line break: one task reads such a file.
     """
-    layouts: dict[tuple[str, ...], list[str]] = {}
+    layouts: dict[tuple[tuple[str, ...], bool], list[str]] = {}
     for file in data_files(spark, path):  # one short read each, as for listing them
         header = next(csv.reader([first_line(spark, file).removeprefix("\ufeff")]), [])
-        layouts.setdefault(tuple(header), []).append(file)
+        by_lines = file_size(spark, file) > LARGE_FILE_BYTES and _one_row_a_line(spark, file)
+        layouts.setdefault((tuple(header), by_lines), []).append(file)
     if not layouts:
         raise FileNotFoundError(f"no CSV file in {path}")
     parts = []
-    for header, files in layouts.items():
+    for (header, by_lines), files in layouts.items():
         # Names are matched here, so a header may repeat names that nobody asks for.
         schema = StructType([StructField(f"_{n}", StringType()) for n in range(len(header))])
         missing = [c for c in columns if c not in header]
         if missing:
             raise ValueError(f"missing columns in {files[0]}: {missing}")
-        rows = spark.read.options(**CSV_READ).schema(schema).csv(files)
+        rows = spark.read.options(**{**CSV_READ, "multiLine": not by_lines}).schema(schema).csv(files)
         parts.append(rows.select(*[F.col(f"_{header.index(c)}").alias(c) for c in columns]))
     return reduce(DataFrame.unionByName, parts)
 

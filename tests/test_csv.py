@@ -41,3 +41,17 @@ def test_every_text_survives_saving(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "n string, text string, last string").repartition(2), path)
     assert sorted(map(tuple, read_csv_seed(spark, path, "n string, text string, last string").collect())) == sorted(rows)
     assert sorted(map(tuple, read_csv_columns(spark, path, ["n", "text", "last"]).collect())) == sorted(rows)
+
+
+def test_many_tasks_read_a_large_file_unless_a_row_goes_over_lines(spark, deliver, monkeypatch):
+    monkeypatch.setattr("tarmac.sources.readers.LARGE_FILE_BYTES", 10_000)
+    rows = [(str(n), f'say "{n}", twice') for n in range(5000)]
+    text = "a,b\n" + "".join(f'{n},"say ""{n}"", twice"\r\n' for n in range(5000))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        plain = read_csv_columns(spark, deliver(one=text), ["a", "b"])
+        assert plain.rdd.getNumPartitions() > 1 and sorted(map(tuple, plain.collect())) == sorted(rows)
+        broken = read_csv_columns(spark, deliver(one=text + '5000,"two\nlines"\n'), ["a", "b"])
+        assert sorted(map(tuple, broken.collect())) == sorted([*rows, ("5000", "two\nlines")])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
