@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.plans.fact import FACT_KEY, flight_business_key
+from tarmac.session import new_run_dir
+from tarmac.sources.sinks import Warehouse
 
 MEASURES = ("Departure_Delay", "Taxi_Out", "Distance")
 CATEGORIES = ("Airline_Code", "Origin_Airport_Code", "Dest_Airport_Code", "Scheduled_Hour", "Month", "Day_Of_Week")
@@ -33,15 +35,18 @@ def learn_arrival_delay(staged: DataFrame, path: str) -> PipelineModel | None:
     Without any flight whose arrival delay is known there is nothing to learn, and nothing is saved.
     """
     rows = known_at_takeoff(staged).where("Arrival_Delay is not null").withColumn("label", F.col("Arrival_Delay").cast("double"))
-    if rows.isEmpty():
-        return None
-    stages = [
+    inputs = PipelineModel([
         FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=HASHED_PLACES),
         VectorAssembler(inputCols=[*MEASURES, *[f"no_{c}" for c in MEASURES], "categories"], outputCol="features"),
-        # Normal equations: one pass over the flights, whatever their number.
-        LinearRegression(solver="normal", regParam=RIDGE, predictionCol="predicted_delay"),
-    ]
-    Pipeline(stages=stages).fit(rows).save(path)
+    ])
+    # Fitting reads the flights again for its summary, so they are staged and hashed once and only the result is kept.
+    scratch = Warehouse(staged.sparkSession, new_run_dir(staged.sparkSession, "learn_arrival_delay"), catalog=False)
+    learned_from = scratch.materialize(inputs.transform(rows).select("features", "label"), "stg.features")
+    if learned_from.isEmpty():
+        return None
+    # Normal equations: no pass is repeated, whatever the number of flights.
+    fitted = LinearRegression(solver="normal", regParam=RIDGE, predictionCol="predicted_delay").fit(learned_from)
+    PipelineModel([*inputs.stages, fitted]).save(path)
     return PipelineModel.load(path)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from small_warehouse import FLIGHTS, flight_rows, with_field, write_tables
 from tarmac.plans import jobs
 from tarmac.plans.fact import FACT_KEY
+from tarmac.plans.forecast import learn_arrival_delay
+from tarmac.plans.warehouse import FlightWarehouse
 
 
 def forecasts(spark, source):
@@ -50,3 +52,15 @@ def test_nothing_to_learn_from(spark):
     flights = flight_rows([with_field(FLIGHTS[0], "YEAR", "2016"), with_field(FLIGHTS[2], "YEAR", "2016")])
     got = jobs.predict_arrival_delay_job(spark, write_tables(spark, flights=flights))
     assert [r["predicted_delay"] for r in got.collect()] == [-3.0] and got.columns[0] == FACT_KEY
+
+
+def test_learning_stages_each_flight_once(spark, tmp_path):
+    staged = FlightWarehouse(spark, write_tables(spark, flights=made_up_flights(str))).stg_flights.where("Year = 2015")
+    flights, seen = staged.count(), spark.sparkContext.accumulator(0)
+
+    def count(distance):
+        seen.add(1)
+        return distance
+
+    assert learn_arrival_delay(staged.withColumn("Distance", F.udf(count, "int").asNondeterministic()("Distance")), str(tmp_path / "model"))
+    assert seen.value == flights == 150
