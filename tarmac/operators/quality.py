@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.operators.dimensional import sized_broadcast
+from tarmac.operators.dimensional import sized_broadcast, union_all
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -51,22 +51,16 @@ def check_relationships(child: DataFrame, col: str, parent: DataFrame, field: st
 
 
 def check_relationships_many(child: DataFrame, pairs: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """:func:`check_relationships` for several foreign keys of one child in a single scan.
+    """:func:`check_relationships` for several foreign keys of one stored child.
 
-    ``pairs`` are ``(child_column, parent, parent_field)``. The child's key columns are unpivoted
-    to ``(column_name, value)``, counted per value, and anti-joined with all parents' keys at
-    once. Returns ``(column_name, value, rows)``.
+    ``pairs`` are ``(child_column, parent, parent_field)``. Each key column is read alone and counted per value
+    first, so no row is repeated for its keys; the few values are anti-joined with all parents' keys at once.
+    Returns ``(column_name, value, rows)``.
     """
-    stacked = child.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c, _, _ in pairs
-        ])).alias("kv")
-    ).select("kv.column_name", "kv.value")
-    counted = (
-        stacked.where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+    counted = union_all(*[
+        child.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(c).alias("column_name"), "value", "rows") for c, _, _ in pairs
+    ])
     parents = None
     for c, parent, field in pairs:
         p = parent.select(F.lit(c).alias("column_name"), F.col(field).cast("string").alias("value")).distinct()

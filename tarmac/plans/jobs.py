@@ -8,6 +8,8 @@ warehouse there instead.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tarmac.plans.airport_ids import recover_airport_codes, with_recovered_codes
 from tarmac.plans.comparison import fair_airline_comparison
 from tarmac.plans.connections import missed_connections, staged_with_arrivals
 from tarmac.plans.deliveries import load_new_files, merge_corrections
-from tarmac.plans.fact import FACT_COLUMNS, fact_flights, replay_file_loads
+from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, fact_flights, replay_file_loads
 from tarmac.plans.forecast import forecast_arrival_delay, learn_arrival_delay
 from tarmac.plans.ground import staged_with_clocks, taxi_queue_congestion, turnaround_times
 from tarmac.plans.history import ontime_revisions, record_history, recorded_files
@@ -200,34 +202,38 @@ def flight_version_history_job(spark: SparkSession, source_dir: str, target: str
 
 # ---------------------------------------------------------------- data tests
 
-def _checked_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The six dimensions and the initial fact, written once to a run folder and read back, so
-    that the tests scan stored tables instead of recomputing the build for each test."""
-    w = _reading(spark, source_dir, "warehouse_checks")
+def _checked_tables(spark: SparkSession, source_dir: str, columns: Sequence[str] = FACT_COLUMNS) -> dict[str, DataFrame]:
+    """The six dimensions and the given columns of the initial fact, written once to a run folder and
+    read back, so that the tests scan stored tables instead of recomputing the build for each test."""
+    store = Warehouse(spark, new_run_dir(spark, "warehouse_checks"), catalog=False)
+    w = FlightWarehouse(spark, source_dir, store=store, store_staging=False)
     tables = w.dimensions(with_makers=False)
-    tables[C.FACT] = w.store.materialize(w.fact_flights, f"core.{C.FACT}")
+    tables[C.FACT] = store.materialize(w.fact_flights.select(*columns), f"core.{C.FACT}")
     return tables
 
 
+_FOREIGN_KEYS = [c for c, _, _ in C.FOREIGN_KEYS]
+
+
 def warehouse_checks_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures of each of the 40 declared data tests on the built warehouse."""
     return C.count_failures(C.declared_tests(), _checked_tables(spark, source_dir))
 
 
 def check_unique_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.unique_key_violations(_checked_tables(spark, source_dir))
+    return C.unique_key_violations(_checked_tables(spark, source_dir, [FACT_KEY]))
 
 
 def check_not_null_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.not_null_violations(_checked_tables(spark, source_dir))
+    return C.not_null_violations(_checked_tables(spark, source_dir, [FACT_KEY, *_FOREIGN_KEYS]))
 
 
 def check_accepted_values_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.accepted_value_violations(_checked_tables(spark, source_dir))
+    return C.accepted_value_violations(_checked_tables(spark, source_dir, ["Is_Cancelled", "Is_Diverted"]))
 
 
 def check_relationships_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return C.relationship_violations(_checked_tables(spark, source_dir))
+    return C.relationship_violations(_checked_tables(spark, source_dir, _FOREIGN_KEYS))
 
 
 def _row_rule_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
