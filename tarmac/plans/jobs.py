@@ -204,9 +204,12 @@ def flight_version_history_job(spark: SparkSession, source_dir: str, target: str
 
 def _checked_tables(spark: SparkSession, source_dir: str, columns: Sequence[str] = FACT_COLUMNS) -> dict[str, DataFrame]:
     """The six dimensions and the given columns of the initial fact, written once to a run folder and
-    read back, so that the tests scan stored tables instead of recomputing the build for each test."""
+    read back, so that the tests scan stored tables instead of recomputing the build for each test.
+
+    For the whole fact the staged flights are stored too: typing all their columns is then done once, apart from the lookups.
+    """
     store = Warehouse(spark, new_run_dir(spark, "warehouse_checks"), catalog=False)
-    w = FlightWarehouse(spark, source_dir, store=store, store_staging=False)
+    w = FlightWarehouse(spark, source_dir, store=store, store_staging=columns == FACT_COLUMNS)
     tables = w.dimensions(with_makers=False)
     tables[C.FACT] = store.materialize(w.fact_flights.select(*columns), f"core.{C.FACT}")
     return tables

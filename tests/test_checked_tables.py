@@ -13,3 +13,9 @@ def test_relationships_store_only_the_foreign_keys(spark):
     found = jobs.check_relationships_job(spark, write_tables(spark))
     assert spark.read.parquet(folder_of_fact(found)).columns == [c for c, _, _ in FOREIGN_KEYS]
     assert "Generate explode" not in found._jdf.queryExecution().toString()
+
+
+def test_all_tests_share_the_staged_flights(spark):
+    source = write_tables(spark)
+    root = folder_of_fact(jobs.warehouse_checks_job(spark, source)).removesuffix("/core/fact_flights")
+    assert spark.read.parquet(f"{root}/stg/stg_flights").count() == spark.read.parquet(f"{source}/flight_records.parquet").count()
