@@ -15,25 +15,40 @@ from tarmac.sources.sinks import Warehouse
 from tarmac.sources.versions import VersionedTables
 
 FILES, HISTORY = "core.history_files", "core.flight_history"
-MONTH = "flight_month"
+MONTH, SHARE = "flight_month", "month_share"
+# States of a month that one task sorts at a time: some 50 MB in memory.
+SHARE_ROWS = 100_000
 HISTORY_COLUMNS = (FACT_KEY, "version_no", "valid_from", "valid_to", *STG_FLIGHT_COLUMNS)
 
 
-def flight_states(staged: DataFrame, files: DataFrame) -> DataFrame:
+def by_flight(states: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Move the states of each flight into one task, and few months into the same.
+
+    ``sizes`` has the ``rows`` of each month. With it, a large month is cut into equal shares of its flights and the
+    number of tasks grows with the rows, so that what a task sorts fits its memory at any size.
+    """
+    if sizes is None:
+        return states.withColumn(SHARE, F.lit(0)).repartition(MONTH, FACT_KEY)
+    total, largest = sizes.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.max("rows"), F.lit(0))).first()
+    share = F.pmod(F.xxhash64(FACT_KEY), F.lit(1 + largest // SHARE_ROWS))
+    return states.withColumn(SHARE, share).repartition(1 + total // SHARE_ROWS, MONTH, SHARE)
+
+
+def flight_states(staged: DataFrame, files: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """What each of ``files`` says about each flight; of differing rows in one file the greatest, column by column."""
     side = sized_broadcast(files.select(F.col("source_file").alias("_file"), "received_at"))
     rows = staged.withColumn(FACT_KEY, flight_business_key()).where(F.col(FACT_KEY).isNotNull())
     rows = rows.join(side, F.col("source_file").eqNullSafe(F.col("_file")))
-    # A flight has one day, so rows moved by day stay put until they are written, and few months share a task.
-    rows = rows.withColumn(MONTH, F.col("Year") * 100 + F.col("Month")).repartition(MONTH, "Day")
-    return rows.groupBy(MONTH, "Day", FACT_KEY, "received_at", "source_file").agg(F.max(F.struct(*STG_FLIGHT_COLUMNS)).alias("state"))
+    # Rows moved by flight stay put until they are written.
+    rows = by_flight(rows.withColumn(MONTH, F.col("Year") * 100 + F.col("Month")), sizes)
+    return rows.groupBy(MONTH, SHARE, FACT_KEY, "received_at", "source_file").agg(F.max(F.struct(*STG_FLIGHT_COLUMNS)).alias("state"))
 
 
 def flight_versions(states: DataFrame) -> DataFrame:
     """All states, in the same order; those that differ from the one delivered before them open a version and
     have its number and the time at which it ended."""
-    flight = f"partition by {MONTH}, Day, {FACT_KEY} order by received_at, source_file"
-    delivered = Window.partitionBy(MONTH, "Day", FACT_KEY).orderBy("received_at", "source_file")
+    flight = f"partition by {MONTH}, {SHARE}, {FACT_KEY} order by received_at, source_file"
+    delivered = Window.partitionBy(MONTH, SHARE, FACT_KEY).orderBy("received_at", "source_file")
     before = F.lag("state").over(delivered)
     # A struct, so that a time that is missing still ends the version before it.
     opened = states.withColumn("opened", F.when(before.isNull() | ~before.eqNullSafe(F.col("state")), F.struct("received_at")))
@@ -55,22 +70,25 @@ def record_history(spark: SparkSession, source_dir: str, root: str) -> DataFrame
     """
     tables = VersionedTables(spark, root)
     raw = RAW.load_raw_flights(spark, source_dir, with_delivery=True)
-    files = raw.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    # A file brings few months, so this stays short.
+    files = raw.groupBy("source_file", "YEAR", "MONTH").agg(F.min("received_at").alias("received_at"), F.count("*").alias("rows"))
     known = tables.read(FILES)
     if known is not None:
         known = known.select(F.col("source_file").alias("_known"))
         files = files.join(known, F.col("source_file").eqNullSafe(F.col("_known")), "left_anti")
     scratch = Warehouse(spark, new_run_dir(spark, "record_history"), catalog=False)
-    files = scratch.materialize(files, "stg.new_files")
-    if not files.isEmpty():
-        states = flight_states(stg_flights(raw, keep=("source_file",)), files)
+    brought = scratch.materialize(files, "stg.new_files")
+    files = brought.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
+    if not brought.isEmpty():
+        sizes = brought.groupBy("YEAR", "MONTH").agg(F.sum("rows").alias("rows"))
+        states = flight_states(stg_flights(raw, keep=("source_file",)), files, sizes)
         if tables.folders().get(HISTORY):
-            states = scratch.materialize(states, "stg.new_states")
+            states = scratch.materialize(states.drop(SHARE), "stg.new_states")
             stored = tables.read(HISTORY, [str(r[0]) for r in states.select(MONTH).distinct().collect()])
             if stored is not None:
-                stored = stored.select(MONTH, "Day", FACT_KEY, "received_at", "source_file", F.struct(*STG_FLIGHT_COLUMNS).alias("state"))
+                stored = stored.select(MONTH, FACT_KEY, "received_at", "source_file", F.struct(*STG_FLIGHT_COLUMNS).alias("state"))
                 states = states.unionByName(stored)
-            states = states.repartition(MONTH, "Day")
+            states = by_flight(states, states.groupBy(MONTH).agg(F.count("*").alias("rows")))
         with tables.change() as change:
             change.append(files, FILES)
             change.replace(flight_versions(states), HISTORY, by=MONTH, arranged=True)

@@ -7,10 +7,11 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, moves, normalized, spark_rows
 from small_warehouse import FLIGHTS, flight_rows, with_field, write_tables
-from tarmac.plans import jobs
+from tarmac.plans import history, jobs
 from tarmac.plans.history import HISTORY, HISTORY_COLUMNS, flight_states, flight_versions
 from tarmac.plans.raw import load_raw_flights
 from tarmac.plans.staging import stg_flights
@@ -105,3 +106,17 @@ def test_flights_are_moved_once_on_their_way_into_the_history(spark, deliveries)
     raw = load_raw_flights(spark, write_tables(spark, flights=deliveries), with_delivery=True)
     files = raw.select("source_file", "received_at").distinct().localCheckpoint()
     assert moves(flight_versions(flight_states(stg_flights(raw, keep=("source_file",)), files))) == 1
+
+
+def test_a_large_month_is_shared_among_tasks(spark, deliveries, expected, monkeypatch):
+    monkeypatch.setattr(history, "SHARE_ROWS", 20)
+    source = write_tables(spark, flights=deliveries)
+    got, want = normalized(spark_rows(jobs.flight_version_history_job(spark, source))), normalized(expected)
+    assert got == want, diff(got, want)
+
+    raw = load_raw_flights(spark, source, with_delivery=True).where("DAY = 1 and MONTH = 1")
+    flights = stg_flights(raw.crossJoin(spark.range(200)).withColumn("FLIGHT_NUMBER", F.col("id").cast("int")), keep=("source_file",))
+    files = raw.groupBy("source_file").agg(F.min("received_at").alias("received_at")).localCheckpoint()
+    sizes = flights.groupBy("Year", "Month").agg(F.count("*").alias("rows"))
+    tasks = flight_states(flights, files, sizes).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 5 and max(r["count"] for r in tasks) < sum(r["count"] for r in tasks) / 3
