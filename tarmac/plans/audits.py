@@ -15,13 +15,14 @@ from tarmac.sources.readers import NA_TOKENS, NUMBER_PATTERN
 
 
 def loaded_version() -> Column:
-    """The MD5 of the 24 loaded columns of a flight record: short, and equal for equal versions (NULLs too).
+    """A digest of the 24 loaded columns of a flight record: 16 bytes, and equal for equal versions (NULLs too).
 
-    Texts carry their length, so no two versions are written alike; adding 0 makes -0.0 equal to 0.0.
+    A hash skips NULLs, so it also takes which columns are NULL; adding 0 makes -0.0 equal to 0.0.
     """
-    written = [F.concat(F.length(c), F.lit(":"), F.col(c)) if kind == "string" else (F.col(c) + F.lit(0).cast(kind)).cast("string")
-               for c, kind in FLIGHT_COLUMNS.items()]
-    return F.unhex(F.md5(F.concat_ws(";", *[F.coalesce(c, F.lit("-")) for c in written])))
+    values = [F.col(c) + F.lit(0.0) if kind == "double" else F.col(c) for c, kind in FLIGHT_COLUMNS.items()]
+    missing = [F.col(c).isNull() for c in FLIGHT_COLUMNS]
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *values, *missing)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))
 
 
 def keyed_deliveries(raw_with_delivery: DataFrame) -> DataFrame:

@@ -71,6 +71,19 @@ def to_number(c: Column, kind: str) -> Column:
     return value
 
 
+def typed_number(c: Column, kind: str, tokens: Sequence[str] = NA_TOKENS) -> Column:
+    """Type numeric text as :func:`to_number` does, with missing-value ``tokens`` as NULL.
+
+    Nearly all fields are empty or plain whole numbers such as 0 or -12. These need no pattern and no search among the
+    tokens, which take most of the time of a load. Only text that looks like one is tried, as a failed try is slow.
+    """
+    slow = to_number(null_tokens(c, tokens), kind)
+    if any(t.removeprefix("-").isdigit() for t in tokens):
+        return slow
+    whole = F.when((c >= "-") & (c < ":") & ~c.contains("."), c.try_cast("int"))
+    return F.when(c.isNull(), None).when(whole.cast("string") == c, whole.cast(kind)).otherwise(slow)
+
+
 def normalize_raw(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str] = NA_TOKENS,
                   keep: Sequence[str] = ()) -> DataFrame:
     """Null missing-value tokens in every column and type the numeric ones.
@@ -80,8 +93,8 @@ def normalize_raw(df: DataFrame, types: Mapping[str, str], tokens: Sequence[str]
     """
     cols = []
     for name, kind in types.items():
-        c = null_tokens(F.col(f"`{name}`"), tokens)
-        cols.append((c if kind == "string" else to_number(c, kind)).alias(name))
+        c = F.col(f"`{name}`")
+        cols.append((null_tokens(c, tokens) if kind == "string" else typed_number(c, kind, tokens)).alias(name))
     return df.select(*cols, *[F.col(f"`{k}`") for k in keep])
 
 

@@ -16,7 +16,7 @@ from tarmac.operators.dimensional import balanced, ordinal
 from tarmac.plans import jobs
 from tarmac.plans.fact import FACT_COLUMNS, FACT_KEY, first_deliveries
 from tarmac.plans.warehouse import FlightWarehouse
-from tarmac.sources.readers import normalize_raw
+from tarmac.sources.readers import NA_TOKENS, normalize_raw, null_tokens, to_number, typed_number
 from tarmac.sources.sinks import CommittedLoads, Warehouse
 from tarmac.streaming.deliveries import load_fact_deliveries, stage_deliveries
 
@@ -104,6 +104,20 @@ def test_text_that_is_no_number_fails_the_load(spark, text):
         normalize_raw(df, {"n": "int"}).collect()
 
 
+def test_whole_numbers_are_typed_like_all_others(spark):
+    texts = ["0", "7", "-12", "-0", "+5", "0098", "145.0", ".5", "1e3", "-9.75", "2147483647", "", "NA", "-nan", "1.#IND", None]
+    df = spark.createDataFrame([(t,) for t in texts], "n string")
+    for kind in ("int", "double"):
+        typed = df.select(typed_number(F.col("n"), kind), to_number(null_tokens(F.col("n")), kind))
+        assert [repr(r[0]) for r in typed.collect()] == [repr(r[1]) for r in typed.collect()]
+    assert df.select(typed_number(F.col("n"), "int", [*NA_TOKENS, "-12"])).collect()[2][0] is None
+    # Most of a delivery is typed without a pattern.
+    plain = F.when(F.col("n").isin("0", "7", "-12"), F.col("n"))
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr("tarmac.sources.readers.NUMBER_PATTERN", "^no text matches$")
+        assert df.select(typed_number(plain, "int")).collect()[:3] == [(0,), (7,), (-12,)]
+
+
 def write_delivery_files(folder, deliveries):
     cols = list(FLIGHT_FIELDS) + list(EXTRA_FLIGHT_FIELDS)
     for i, (name, when, lines) in enumerate(deliveries):
