@@ -19,6 +19,11 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 _MARKED = WIDTHS < 20
 #: The least id that escapes, and the largest share of a block's ids that may.
 _LARGE, _SHARE = 2**15 - 1, 1 / 16
+#: The highest id of each selector, and the narrowest selector of each id below 2^16.
+_TOP = np.where(_MARKED, 2.0**WIDTHS - 2, 2.0**WIDTHS - 1)
+_NARROWEST = np.searchsorted(_TOP, np.arange(2**16)).astype(np.int8)
+#: A block with room for the longest word past its end.
+_ROW = BLOCK + 64
 
 
 def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -29,48 +34,49 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
         return np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.uint32), np.zeros(0, np.int32)
     left = np.full(blocks, BLOCK)
     left[-1] = n - BLOCK * (blocks - 1)
-    value = np.zeros(blocks * BLOCK, np.uint64)
-    value[:n] = ids
-    value = value.reshape(blocks, BLOCK)
+    ids = np.concatenate([ids, np.zeros(blocks * BLOCK - n, np.uint32)], dtype=np.uint32, casting="unsafe").reshape(blocks, BLOCK)
 
-    large = value >= _LARGE
+    large = ids >= _LARGE
     large &= (large.sum(1) <= _SHARE * BLOCK)[:, None]
-    escapes = value[large].astype(np.uint32)
+    escapes = ids[large]
     first_escape = np.cumsum(large.sum(1)) - large.sum(1)
 
-    # The narrowest selector that can hold each id, and from it the selector of a word that starts there.
-    top = np.where(_MARKED, 2.0**WIDTHS - 2, 2.0**WIDTHS - 1)
-    narrowest = np.searchsorted(top, value.astype(np.float64)).astype(np.int8)
-    narrowest[large] = 0
-    selector = np.full(value.shape, len(COUNTS) - 1, np.int8)
-    column = np.arange(BLOCK, dtype=np.int16)
+    # The narrowest selector that can hold each id. A word may reach past its block's end, where all ids are 0.
+    narrowest = np.zeros((blocks, _ROW), np.int8)
+    narrowest[:, :BLOCK] = _NARROWEST[np.minimum(ids, len(_NARROWEST) - 1)]
+    wide = ids >= len(_NARROWEST)
+    narrowest[:, :BLOCK][wide] = np.searchsorted(_TOP, ids[wide])
+    narrowest[:, :BLOCK][large] = 0
+    # From it the selector of a word that starts there: the widest id among the next ones must fit.
+    narrowest = narrowest.ravel()
+    selector, widest, count = np.full(len(narrowest), len(COUNTS) - 1, np.int8), narrowest, 1
     for s in range(len(COUNTS) - 2, int(narrowest.min()) - 1, -1):
-        wide = np.where(narrowest > s, column, np.int16(BLOCK + 64))
-        stop = np.minimum.accumulate(wide[:, ::-1], axis=1)[:, ::-1]
-        selector[stop - column >= COUNTS[s]] = s
+        more = int(COUNTS[s]) - count
+        widest = np.maximum(widest[: len(widest) - more], widest[more:])
+        count += more
+        np.copyto(selector[: len(widest)], np.int8(s), where=widest <= s)
 
     # Walk all blocks word by word.
-    at, row = np.zeros(blocks, np.int64), np.arange(blocks)
-    rows, starts = [], []
-    while len(row):
-        rows.append(row)
-        starts.append(at[row])
-        at[row] += COUNTS[selector[row, at[row]]]
-        row = row[at[row] < left[row]]
-    rows, starts = np.concatenate(rows), np.concatenate(starts)
-    order = np.lexsort((starts, rows))
-    rows, starts = rows[order], starts[order]
-    chosen = selector[rows, starts]
+    at, stop, starts = np.arange(blocks) * _ROW, np.arange(blocks) * _ROW + left, np.zeros(len(selector), bool)
+    while len(at):
+        starts[at] = True
+        at = at + COUNTS[selector[at]]
+        more = at < stop
+        at, stop = at[more], stop[more]
+    starts = np.flatnonzero(starts)
+    chosen = selector[starts]
     words = chosen.astype(np.uint64)
-    padded = np.concatenate([value, np.zeros((blocks, 64), np.uint64)], axis=1)
-    marks = np.concatenate([large, np.zeros((blocks, 64), bool)], axis=1)
+    value = np.zeros((blocks, _ROW), np.uint64)
+    value[:, :BLOCK] = ids
+    value[:, :BLOCK][large] = 2**64 - 1  # all ones in any width
+    value = value.ravel()
     for s in np.unique(chosen):
-        mine = np.flatnonzero(chosen == s)
+        mine, mask = np.flatnonzero(chosen == s), np.uint64(2 ** int(WIDTHS[s]) - 1)
+        first, word = starts[mine], words[mine]
         for j in range(COUNTS[s]):
-            v = padded[rows[mine], starts[mine] + j]
-            v = np.where(marks[rows[mine], starts[mine] + j], np.uint64(2 ** int(WIDTHS[s]) - 1), v)
-            words[mine] |= v << np.uint64(4 + j * WIDTHS[s])
-    first_word = np.searchsorted(rows, np.arange(blocks))
+            word |= (value[first + j] & mask) << np.uint64(4 + j * WIDTHS[s])
+        words[mine] = word
+    first_word = np.searchsorted(starts, np.arange(blocks) * _ROW)
     return words, first_word.astype(np.int32), escapes, first_escape.astype(np.int32)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm import simple8b
+from tarmac.llm.common import PORTION, portions
 from tarmac.llm.tokens import encoder
 
 SCHEMA = "part int, run int, doc_ids array<long>, lengths array<int>, n_ids long, words binary, blocks array<int>, escapes binary"
@@ -42,24 +43,31 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, r
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, run, enc = TaskContext.get().partitionId(), 0, encoder(tokenizer)
-        ids, docs, held = [], [], 0
+        held: list[tuple[np.ndarray, np.ndarray, pa.Array]] = []  # ids, lengths and documents of the next row
 
         def row() -> pa.RecordBatch:
-            flat = np.concatenate(ids)
-            words, blocks, escapes, _ = simple8b.encode(flat)
-            made = {"part": part, "run": run, "doc_ids": docs, "lengths": [len(i) for i in ids], "n_ids": len(flat),
-                    "words": words.astype("<u8").tobytes(), "blocks": blocks.tolist(), "escapes": escapes.astype("<u4").tobytes()}
-            return pa.RecordBatch.from_pylist([made], schema=_ARROW)
-
-        for b in batches:
-            for doc, found in zip(b.column("doc_id").to_pylist(), enc.ids(b.column("text").to_pylist())):
-                ids.append(np.append(found, np.uint32(end_id)))
-                docs.append(doc)
-                held += len(ids[-1])
-                if held >= run_ids:
+            ids, lengths = (np.concatenate(x) for x in list(zip(*held))[:2])
+            words, blocks, escapes, _ = simple8b.encode(ids)
+            lists = [pa.ListArray.from_arrays([0, len(lengths)], x) for x in (pa.concat_arrays([h[2] for h in held]), pa.array(lengths, pa.int32()))]
+            made = [pa.array([part], pa.int32()), pa.array([run], pa.int32()), *lists, pa.array([len(ids)], pa.int64()),
+                    pa.array([words.astype("<u8").tobytes()]), pa.ListArray.from_arrays([0, len(blocks)], pa.array(blocks)), pa.array([escapes.astype("<u4").tobytes()])]
+            return pa.RecordBatch.from_arrays(made, schema=_ARROW)
+
+        room = run_ids
+        for b in (small for big in batches for small in portions(big, 2 * PORTION)):
+            ids, lengths = enc.encode(b.column("text"), end_id)
+            ends, at, first = np.cumsum(lengths), 0, 0
+            while at < len(ends):
+                # Up to the document that fills the row, or all that are left.
+                stop = min(int(np.searchsorted(ends, first + room)) + 1, len(ends))
+                last = int(ends[stop - 1])
+                held.append((ids[first:last], lengths[at:stop], b.column("doc_id")[at:stop]))
+                room -= last - first
+                at, first = stop, last
+                if room <= 0:
                     yield row()
-                    ids, docs, held, run = [], [], 0, run + 1
-        if ids:
+                    held, run, room = [], run + 1, run_ids
+        if held:
             yield row()
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

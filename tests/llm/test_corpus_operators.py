@@ -23,6 +23,7 @@ from tarmac.llm.quality_rules import learn_rules, measured, rejected_by
 from tarmac.llm.sharding import shard_by_bytes
 from tarmac.llm.substring_dedup import remove_repeated_bytes, remove_repeated_words
 from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.llm.tokens import ByteEncoder
 from tarmac.llm.toxicity import fit_toxicity
 from tarmac.llm.words import shingles, text_bytes, text_shingles, word_hashes
 
@@ -187,6 +188,16 @@ def test_simple8b_round_trip():
             assert (simple8b.decode(words, blocks.astype(np.int64), escapes, n) == ids).all()
 
 
+def test_simple8b_encodes_a_million_ids_quickly():
+    ids = (50_257 * np.random.default_rng(4).random(1 << 20) ** 3).astype(np.uint32)
+    times = []
+    for _ in range(3):
+        start = time.process_time()
+        simple8b.encode(ids)
+        times.append(time.process_time() - start)
+    assert min(times) < 0.1
+
+
 def _ids(name, text, end):
     from tokenizers import Tokenizer
 
@@ -205,6 +216,22 @@ def test_token_files_give_back_every_id(spark, docs, rows, tmp_path):
         start += len(ids)
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of vocabularies")
+def test_texts_cut_as_bytes_have_the_ids_of_whole_texts():
+    """Made-up texts of marks, rare white space, letters of many scripts and control strings."""
+    rng = random.Random(13)
+    some = ["a", "Bc", " the", "é", "×", "ª", "ș", "я", "漢", "é", "1", "²", ",", ".", "...", "'s", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\u3000", "—", "\0", "<|endoftext|>"]
+    texts = [None, "", *("".join(rng.choices(some, k=rng.randint(0, 12))) for _ in range(5000))]
+    path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
+    coder = ByteEncoder(path, memo=2000)
+    from tokenizers import Tokenizer
+
+    whole = [[*e.ids, 2] for e in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for at in range(0, len(texts), 1500):
+        ids, lengths = coder.encode(pa.array(texts, pa.string())[at : at + 1500], 2)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(lengths)[:-1])] == whole[at : at + 1500]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of vocabularies")
 def test_packing_holds_every_id_once(docs, rows):
     pieces = pack(docs, os.path.join(TOKENIZERS, "word_bpe_49k.json"), end_id=1).toPandas()
