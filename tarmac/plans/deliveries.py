@@ -72,14 +72,16 @@ def load_new_files(spark: SparkSession, source_dir: str, root: str) -> DataFrame
         return log.select(*LOG_COLUMNS) if log is not None else spark.createDataFrame([], _log_schema(files))
 
     staged = scratch.materialize(stg_flights(raw, keep=("source_file",)), "stg.stg_flights")
-    rows = _marked(staged, files, tables)
-    rows = scratch.materialize(rows, "stg.marked_flights")
+    rows = _numbered(staged, files)
+    held = scratch.materialize(_held_keys(rows, tables), "stg.held_keys")
+    rows = _marked(rows, held)
 
-    counted = lambda what: F.count(F.when(F.col("status") == what, 1))
-    counts = rows.groupBy("load_no").agg(
-        counted("appended").alias("appended_rows"), counted("known").alias("known_rows"), counted("keyless").alias("keyless_rows"),
-        F.countDistinct(F.when(F.col("status") == "appended", F.col(FACT_KEY))).alias("new_keys"))
-    news = files.join(counts, "load_no").withColumn("stored_keys", F.sum("new_keys").over(Window.orderBy("load_no")) + stored_keys)
+    counted = lambda what: F.count(F.when(F.col("status") == what, 1)).alias(f"{what}_rows")
+    counts = rows.groupBy("load_no").agg(*map(counted, ("appended", "known", "keyless")))
+    # Files whose keys are all known add none.
+    new_keys = held.groupBy(F.col("_first").alias("load_no")).agg(F.sum("keys").alias("new_keys"))
+    news = files.join(counts, "load_no").join(new_keys, "load_no", "left").withColumn(
+        "stored_keys", F.sum(F.coalesce("new_keys", F.lit(0))).over(Window.orderBy("load_no")) + stored_keys)
 
     w = _dimensions(spark, source_dir, root, staged.drop("source_file"))
     with tables.change() as change:
@@ -95,20 +97,30 @@ def _log_schema(files: DataFrame) -> str:
     return ", ".join(f"{c} {kinds.get(c, 'bigint')}" for c in LOG_COLUMNS)
 
 
-def _marked(staged: DataFrame, files: DataFrame, tables: VersionedTables) -> DataFrame:
-    """Staged rows of the new ``files`` with their ``load_no`` and ``status``: ``appended``, ``known`` when an
-    earlier file holds the key, or ``keyless``."""
+def _numbered(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """Staged rows of the new ``files`` with their ``load_no``, business key and flight month."""
     side = sized_broadcast(files.select(F.col("source_file").alias("_file"), "load_no"))
     rows = staged.withColumn(FACT_KEY, flight_business_key()).join(side, F.col("source_file").eqNullSafe(F.col("_file"))).drop("_file")
-    rows = rows.withColumn(MONTH, F.col("Year") * 100 + F.col("Month"))
-    firsts = rows.where(F.col(FACT_KEY).isNotNull()).groupBy(FACT_KEY).agg(F.min("load_no").alias("_first"))
+    return rows.withColumn(MONTH, _flight_month(date_key(F.col("Year"), F.col("Month"), F.col("Day"))))
+
+
+def _held_keys(rows: DataFrame, tables: VersionedTables) -> DataFrame:
+    """How many ``keys`` each load is the ``_first`` to hold: one row per load, and one for each key that later
+    loads hold too. Load number 0 stands for every earlier run."""
+    keys = rows.where(F.col(FACT_KEY).isNotNull()).select(FACT_KEY, "load_no")
     stored = tables.read(FACT, _months(rows)) if tables.version() else None
     if stored is not None:
-        # Load number 0 stands for every earlier run.
-        old = stored.select(FACT_KEY).where(F.col(FACT_KEY).isNotNull()).distinct().withColumn("_first", F.lit(0).cast("long"))
-        firsts = firsts.unionByName(old).groupBy(FACT_KEY).agg(F.min("_first").alias("_first"))
+        keys = keys.unionByName(stored.where(F.col(FACT_KEY).isNotNull()).select(FACT_KEY, F.lit(0).cast("long").alias("load_no")))
+    loads = keys.groupBy(FACT_KEY).agg(F.min("load_no").alias("_first"), F.max("load_no").alias("_last"))
+    again = F.when(F.col("_first") < F.col("_last"), F.col(FACT_KEY)).alias("_key")
+    return loads.groupBy("_first", again).agg(F.count("*").alias("keys"))
+
+
+def _marked(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """``rows`` with their ``status``: ``appended``, ``known`` when an earlier file holds the key, or ``keyless``."""
+    again = sized_broadcast(held.where(F.col("_key").isNotNull()).select("_key", "_first"))
     status = F.when(F.col(FACT_KEY).isNull(), "keyless").when(F.col("_first") < F.col("load_no"), "known").otherwise("appended")
-    return rows.join(firsts, FACT_KEY, "left").withColumn("status", status).drop("_first", MONTH)
+    return rows.join(again, F.col(FACT_KEY) == F.col("_key"), "left").withColumn("status", status).drop("_key", "_first")
 
 
 def merge_versions(tables: VersionedTables, fact: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from tarmac.plans.fact import FACT_COLUMNS, fact_flights
 from tarmac.plans.raw import load_raw_flights
 from tarmac.plans.staging import stg_flights
 from tarmac.plans.warehouse import FlightWarehouse
+from tarmac.sources.sinks import Warehouse
 from tarmac.sources.versions import Change, VersionedTables
-from test_loads import DELIVERIES, rows_until
+from test_loads import DELIVERIES, at, rows_until
 
 
 def kept(spark, root):
@@ -58,6 +59,19 @@ def test_a_load_reads_only_its_own_months(spark):
     assert files and all("fact_month=201504" in f for f in files)
 
 
+def test_whole_flights_stay_put_while_keys_are_compared(spark, monkeypatch):
+    """The last file, made up like all others, only repeats flights."""
+    moved, materialize, append = [], Warehouse.materialize, Change.append
+    whole = lambda df: [moves(df)] if "Flight_Number" in df.columns else []
+    monkeypatch.setattr(Warehouse, "materialize", lambda self, df, *a, **b: moved.extend(whole(df)) or materialize(self, df, *a, **b))
+    monkeypatch.setattr(Change, "append", lambda self, df, *a, **b: moved.extend(whole(df)) or append(self, df, *a, **b))
+    again = flight_rows(FLIGHTS[:2], files=[("ontime/feed00/20150110.csv", at(10))] * 2)
+    source = write_tables(spark, flights=[*rows_until(len(DELIVERIES)), *again])
+    log = log_rows(load_new_files(spark, source, tempfile.mkdtemp(prefix="run-daily-")))
+    assert [r[3:] for r in log[3:]] == [(2, 1, 0, 1, 5), (2, 0, 2, 0, 5)]
+    assert moved == [0, 0]
+
+
 @pytest.fixture(scope="module")
 def versions(spark):
     """Made-up versions of a few flights from several files: corrections, ties within a file, values gone missing."""
